@@ -99,7 +99,7 @@ def events_with_venue(listings: DataFrame, venues: DataFrame) -> DataFrame:
 def events_with_genres(listings: DataFrame, listing_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Every listing with its genre names sorted ignoring case and joined by ', ' (NULL if none)."""
     roll = genre_rollup(listing_genres, genres)
-    return (listings.join(roll, "event_id", "left")
+    return (listings.select("event_id", "event_name", "event_date", "status").join(roll, "event_id", "left")
             .select("event_id", "event_name", "event_date", "status", F.col("genres_concat").alias("genres")))
 
 
