@@ -14,9 +14,9 @@ import datetime as _dt
 
 from pyspark.sql import SparkSession
 
-AS_OF_KEY = "marquee.as_of"
-NOW_KEY = "marquee.now"
-WAREHOUSE_KEY = "marquee.warehouse.dir"
+AS_OF_KEY = "spark.marquee.as_of"
+NOW_KEY = "spark.marquee.now"
+WAREHOUSE_KEY = "spark.marquee.warehouse.dir"
 
 # Snapshot date and clock of the shipped tables.
 DEFAULT_AS_OF = "2026-02-01"

@@ -9,7 +9,7 @@ writes another version and repoints again, so retries converge.
 Append-only logs (audit log, purge log, rejects) are written with
 ``mode("append")`` under their own folder.
 
-The output root is ``marquee.warehouse.dir`` when set, else a folder inside
+The output root is ``spark.marquee.warehouse.dir`` when set, else a folder inside
 the shared ``spark.checkpoint.dir``.  Reading back what was written also cuts
 the lineage of long chains of state changes.
 """

@@ -15,7 +15,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="marquee-test-")
     session = build_session("local[4]", shuffle_partitions=4, extra={
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "marquee.warehouse.dir": os.path.join(scratch, "warehouse")})
+        "spark.marquee.warehouse.dir": os.path.join(scratch, "warehouse")})
     yield session
 
 
