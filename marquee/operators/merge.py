@@ -113,17 +113,29 @@ def identity(df: DataFrame) -> DataFrame:
 
 
 def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: int,
-                  materialize: Callable[[DataFrame], DataFrame] = identity) -> tuple[DataFrame, DataFrame]:
+                  materialize: Callable[[DataFrame], DataFrame] = identity,
+                  order_cols: tuple[str, ...] = ("source_id", "position"),
+                  block: Callable[[Column], Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert valid records (with ``uid``) into ``listings``.
 
+    Records apply in ``order_cols`` order; ``block`` maps the order struct to a numbering
+    block that is non-decreasing in it (default: the run id in blocks of 1024).  Records that
+    carry ``genres_concat`` (form posts) set it; scraped records clear it.
+
     Returns (new listing store, per-uid summary with ``event_id``, ``is_new`` and the last
     non-empty genre and artist lists).  ``materialize`` stores the merged rows once so that
     both results (and the bridges built from the summary) reuse them.
     """
-    order = F.struct("source_id", "position")
-    values = F.struct(*[F.col(c) for c in ["venue_id", "event_date", "event_name", "start_time", "end_time",
-                                           "price_min", "price_max", "is_free", "description",
-                                           "age_restriction", "ticket_url", "source_type", "source_id"]])
+    order = F.struct(*order_cols)
+    has_text = "genres_concat" in valid.columns
+    value_cols = ["venue_id", "event_date", "event_name", "start_time", "end_time", "price_min", "price_max",
+                  "is_free", "description", "age_restriction", "ticket_url", "source_type", "source_id"]
+    if has_text:
+        value_cols.append("genres_concat")
+    values = F.struct(*[F.col(c) for c in value_cols])
+    for c in ("genre_ids", "artist_ids"):
+        if c not in valid.columns:
+            valid = valid.withColumn(c, F.lit(None).cast("array<bigint>"))
 
     def nonempty(c: str) -> Column:
         return F.when(F.size(F.col(c)) > 0, order)
@@ -133,12 +145,13 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
         F.max_by(values, order).alias("last"),
         F.max_by(F.col("genre_ids"), nonempty("genre_ids")).alias("genre_list"),
         F.max_by(F.col("artist_ids"), nonempty("artist_ids")).alias("artist_list"))
+    block_expr = (block(F.col("first_seen")) if block is not None
+                  else I.block_of(F.col(f"first_seen.{order_cols[0]}")))
 
     existing = listings.select(*[F.col(c).alias(f"o_{c}") if c != "uid" else F.col(c) for c in LISTING_COLUMNS])
     joined = existing.join(per_uid, "uid", "full_outer")
     is_new = F.col("o_event_id").isNull()
-    new_rows = I.assign_ids(joined.where(is_new), [F.col("first_seen")],
-                            I.block_of(F.col("first_seen.source_id")), base_id, id_col="_new_id")
+    new_rows = I.assign_ids(joined.where(is_new), [F.col("first_seen")], block_expr, base_id, id_col="_new_id")
     old_rows = joined.where(~is_new).withColumn("_new_id", F.lit(None).cast("bigint"))
     rows = materialize(old_rows.unionByName(new_rows))
 
@@ -159,8 +172,8 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
         elif c in ("venue_id", "event_date"):
             e = F.coalesce(old(c), last(c))
         elif c == "genres_concat":
-            # Scraped records carry no genre text; an upsert clears it.
-            e = F.when(matched, F.lit(None).cast("string")).otherwise(old(c))
+            # Scraped records carry no genre text, so their upsert clears it; form posts set it.
+            e = F.when(matched, last(c) if has_text else F.lit(None).cast("string")).otherwise(old(c))
         elif c in UPSERT_COLUMNS:
             e = F.when(matched, last(c)).otherwise(old(c))
         elif c == "status":
@@ -175,6 +188,8 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
     store = rows.select(*out)
     summary = rows.where(matched).select(
         F.coalesce(old("event_id"), F.col("_new_id")).alias("event_id"), "uid", is_new.alias("is_new"),
+        F.col("last.source_id").alias("last_source_id"),
+        F.col(f"first_seen.{order_cols[0]}").alias("first_order_key"),
         F.col("first_seen.source_id").alias("first_source_id"), "genre_list", "artist_list")
     return store, summary
 

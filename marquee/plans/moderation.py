@@ -252,13 +252,13 @@ def rebuild_serving(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge(ctx: JobContext, serving: DataFrame, days: int = RETENTION_DAYS,
-          purge_type: str = "automated") -> DataFrame:
+          purge_type: str = "automated") -> tuple[DataFrame, DataFrame]:
     """Drop serving rows older than the retention window, write the table (and its shadow
-    when one exists), and append a purge-log row; returns the summary row."""
+    when one exists), and append a purge-log row; returns (summary row, serving afterwards)."""
     started = time.time()
     kept, summary = W.purge_serving(serving, ctx.as_of, days, purge_type)
     summary = ctx.out.replace(summary, "purge_summary")
-    ctx.out.replace(kept, "serving_events", partition_by=["event_date"])
+    written = ctx.out.replace(kept, "serving_events", partition_by=["event_date"])
     shadow = ctx.out.read_log("serving_events_shadow")
     if shadow is not None:
         ctx.out.append(W.purge_serving(shadow, ctx.as_of, days, purge_type)[0], "serving_events_shadow_purged")
@@ -266,13 +266,13 @@ def purge(ctx: JobContext, serving: DataFrame, days: int = RETENTION_DAYS,
     log = summary.select(F.current_timestamp().cast("timestamp_ntz").alias("purge_date"), "threshold_date",
                          "rows_deleted", F.lit(elapsed).cast("bigint").alias("execution_time_ms"), "purge_type")
     append_log(ctx, log, PURGE_LOG)
-    return summary
+    return summary, written
 
 
 def purge_serving(spark: SparkSession, root: str) -> DataFrame:
     """Daily retention purge of the serving table, logged."""
     ctx = context(spark, root)
-    return purge(ctx, ctx.tables.serving_events)
+    return purge(ctx, ctx.tables.serving_events)[0]
 
 
 def purge_history(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:

@@ -45,8 +45,17 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._overrides: dict[str, DataFrame] = {}
+
+    def override(self, name: str, df: DataFrame) -> None:
+        """Serve ``df`` for table ``name`` from now on (a newer state written by a job)."""
+        self._overrides[name] = df
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name in self._overrides:
+            return self._overrides[name]
         if name in ALL_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
