@@ -159,3 +159,16 @@ def approx_uid_uniqueness(spark: SparkSession, root: str, rsd: float = 0.01,
     share = sampled.agg((F.count_if(F.col("n") > 1) / F.count(F.lit(1))).alias("s")).first()["s"]
     return spark.createDataFrame([(total, distinct, float(share) if share is not None else 0.0)],
                                  "total_records bigint, approx_distinct_uids double, approx_repeat_share double")
+
+
+def reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality monitoring of the scraper feeds: per scraper source and violation code,
+    the number of records the ingest rejects (a record with several codes counts under each)."""
+    ctx = context(spark, root)
+    t = ctx.tables
+    staged = ctx.out.replace(M.stage_scrape_records(t.scrape_runs), "staged_scrape_records")
+    checked = M.validate_staged(staged, t.venues, t.genres, t.artists)
+    rejected = checked.where(F.size("violations") > 0).select("source_id", F.explode("violations").alias("code"))
+    sources = t.scrape_runs.select(F.col("id").alias("source_id"), "scraper_source")
+    return (rejected.join(sources, "source_id")
+            .groupBy("scraper_source", "code").agg(F.count(F.lit(1)).cast("bigint").alias("rejected_records")))
