@@ -48,6 +48,10 @@ class Warehouse:
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and repoint the name to it."""
         target = f"{self.path(name)}/{self._version()}"
+        if partition_by:
+            # Gather each partition value's rows into few tasks so a partition folder gets few
+            # files; adaptive execution coalesces small groups and splits a skewed (hot) value.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
