@@ -26,6 +26,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a single-machine session only; a cluster keeps its own values.
+# * Listing a date-partitioned table's few hundred folders in the driver is faster than a
+#   distributed listing job when driver and executors share one disk.
+# * Small tables shuffled before a partitioned write are still spread over all cores: the
+#   cost of such a write is per file (one per date and task), not per byte, so adaptive
+#   execution should not merge a few hundred dates into one task.
+LOCAL_CONF = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "marquee",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session for local runs; the web UI stays off."""
@@ -33,7 +45,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", os.environ.get("MARQUEE_DRIVER_MEMORY", "8g")))
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **LOCAL_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

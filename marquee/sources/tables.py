@@ -3,6 +3,13 @@
 A warehouse folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Readers only declare the scan: column pruning and filter pushdown happen when
 a job selects from it.
+
+Bronze tables hold raw JSON text whose parsing is the most CPU-heavy step of
+the ingest.  A Bronze dataset stored as a few large files scans in a few tasks,
+which would leave most cores idle during the parse; such a scan is spread by a
+hash of the row's unique id over the session's parallelism.  A scan that is
+already split at least that wide (many files, as on a cluster) is left alone,
+so no shuffle is added there.
 """
 
 from __future__ import annotations
@@ -26,6 +33,10 @@ ADMIN_EDITS = "admin_edits"
 SEARCH_REPLIES = "search_replies"
 PROFILE_SAVES = "profile_saves"
 
+# Bronze tables and the unique id their rows are spread by.
+BRONZE_KEYS = {SCRAPE_RUNS: "id", FORM_POSTS: "id", ADMIN_EDITS: "id", SEARCH_REPLIES: "request_id",
+               PROFILE_SAVES: "save_id"}
+
 ALL_TABLES = (GENRES, VENUES, ARTISTS, LISTINGS, LISTING_GENRES, LISTING_ARTISTS, SERVING_EVENTS,
               SCRAPE_RUNS, FORM_POSTS, ADMIN_EDITS, SEARCH_REPLIES, PROFILE_SAVES)
 
@@ -39,6 +50,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_for_parsing(df: DataFrame, key: str) -> DataFrame:
+    """``df`` spread over the session's parallelism by a hash of ``key`` when its scan
+    has fewer splits than that; otherwise ``df`` unchanged (no shuffle)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
+
+
 class Tables:
     """Lazy access to the tables of one warehouse folder, by attribute."""
 
@@ -56,6 +76,8 @@ class Tables:
             raise AttributeError(name)
         if name in self._overrides:
             return self._overrides[name]
+        if name in BRONZE_KEYS:
+            return spread_for_parsing(read_table(self.spark, self.root, name), BRONZE_KEYS[name])
         if name in ALL_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)

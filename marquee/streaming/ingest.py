@@ -22,7 +22,7 @@ from marquee.operators import merge as M
 from marquee.operators import moderation as W
 from marquee.operators import reports as R
 from marquee.session import ensure_checkpoint_dir
-from marquee.sources.tables import Tables
+from marquee.sources.tables import Tables, spread_for_parsing
 from marquee.sources.warehouse import output_root
 from marquee.streaming.epochs import EpochWriter, final_state, run_stream
 
@@ -64,7 +64,7 @@ def scrape_step(tables: Tables, now: Column, prefix: str = ""):
     """The per-micro-batch merge of scraper runs into the store; the store's tables are
     written as ``<prefix><table>``."""
     def step(batch: DataFrame, state: dict[str, DataFrame], out: EpochWriter) -> None:
-        staged = out.write(M.stage_scrape_records(batch), "staged_scrape_records")
+        staged = out.write(M.stage_scrape_records(spread_for_parsing(batch, "id")), "staged_scrape_records")
         result = M.ingest_scrapes(staged, state["listings"], state["listing_genres"], state["listing_artists"],
                                   tables.venues, tables.genres, tables.artists, now,
                                   materialize=lambda df: out.write(df, "merged_listing_rows"))
@@ -99,6 +99,7 @@ def stream_forms(spark: SparkSession, tables: Tables, source: str, state_root: s
         return {"listings": tables.listings, "venues": tables.venues}
 
     def step(batch: DataFrame, state: dict[str, DataFrame], out: EpochWriter) -> None:
+        batch = spread_for_parsing(batch, "id")
         venues = state["venues"]
         reg = FM.register_venues(batch, venues, I.max_id(venues, "venue_id"), now_col)
         post_venue = out.write(reg.post_venue, "form_post_venues")
