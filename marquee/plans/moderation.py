@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,7 +178,8 @@ def publish_until_drained(spark: SparkSession, root: str, batch_size: int = PUBL
     state = load_state(ctx)
     pending = state.listings.where(F.col("status") == "pending")
     pending_total = pending.count()
-    done_name = "drain_published_ids"
+    # The ids published so far belong to this run only: a rerun on the same warehouse starts over.
+    done_name = f"drain_published_ids_{uuid.uuid4().hex[:12]}"
     rounds = []
     published_total = 0
     round_no = 0

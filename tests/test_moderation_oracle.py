@@ -18,6 +18,7 @@ JOBS = {
     "publish_batch": M.publish_batch,
     "audit_then_publish": M.audit_then_publish,
     "publish_events": M.publish_events,
+    "publish_until_drained": M.publish_until_drained,
 }
 
 
@@ -26,3 +27,12 @@ JOBS = {
 def test_matches_reference_sql(spark, name, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(JOBS[name](spark, root), duck(root), oracle.sql(name))
+
+
+def test_drain_rerun_starts_over(spark):
+    """Rerunning the drain on the same warehouse reports the same rounds (no state leaks)."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    first = sorted(tuple(r) for r in M.publish_until_drained(spark, root).collect())
+    second = sorted(tuple(r) for r in M.publish_until_drained(spark, root).collect())
+    assert first == second
+    assert first[-1][1] == 0
