@@ -1,5 +1,5 @@
-"""Scraped-record jobs (conversion, listing keys, constraint checks) against their reference SQL,
-at sf0.01 and on the odd tables."""
+"""Scraped-record jobs (splitting, re-bundling, conversion, listing keys, constraint checks) and
+the form-post Bronze append against their reference SQL, at sf0.01 and on the odd tables."""
 
 import os
 
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import event_uid
+from marquee.plans import forms
 from marquee.plans import ingest as J
 from marquee.plans import oracle
 from tests.compare import assert_same, duck
@@ -16,6 +17,9 @@ JOBS = {
     "event_uid": J.event_uid,
     "check_constraints": J.check_constraints,
     "uid_uniqueness": J.uid_uniqueness,
+    "explode_scrape_runs": J.explode_scrape_runs,
+    "bundle_scrape_records": J.bundle_scrape_records,
+    "append_form_posts": forms.append_form_posts,
 }
 
 
