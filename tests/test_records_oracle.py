@@ -20,6 +20,7 @@ JOBS = {
     "explode_scrape_runs": J.explode_scrape_runs,
     "bundle_scrape_records": J.bundle_scrape_records,
     "append_form_posts": forms.append_form_posts,
+    "reject_reasons": J.reject_reasons,
 }
 
 
