@@ -1,6 +1,6 @@
 """Jobs whose output is open, checked against jobs or statements that are fixed: the form-post
 stream against the form-post batch, the purge log against a direct count, the reject report
-against the constraint checks, and the Bronze replay's numbering."""
+against the constraint checks, the Bronze replay's numbering, and the nightly cycle's summary."""
 
 import datetime as dt
 import os
@@ -60,3 +60,21 @@ def test_replay_numbers_every_listing_once_from_one(spark, root):
     assert ids == list(range(1, len(store) + 1))
     assert len({r["uid"] for r in store}) == len(store)
     assert {r["status"] for r in store} == {"pending"}
+
+
+def test_nightly_cycle_summary(spark, root):
+    """Quarantine clears every row the audit counts, so the cycle publishes; statistics cover
+    every genre and every venue (registered ones included); the purge drops exactly the old
+    serving rows (published rows are never past-dated)."""
+    summary = cycle.nightly_refresh(spark, root).first()
+    con = duck(root)
+    threshold = AS_OF - dt.timedelta(days=7)
+    old = con.sql(f"SELECT count(*) FROM serving_events WHERE event_date < DATE '{threshold}'").fetchall()[0][0]
+    genres = con.sql("SELECT count(*) FROM genres").fetchall()[0][0]
+    venues = con.sql("SELECT count(*) FROM venues").fetchall()[0][0]
+    registered = forms.register_venues(spark, root).count()
+    assert summary["audit_status"] == "success" and summary["audit_errors"] == 0
+    assert 0 < summary["published"] <= 500
+    assert summary["genre_stat_rows"] == genres
+    assert summary["venue_stat_rows"] == venues + registered
+    assert summary["purged"] == old
