@@ -1,13 +1,16 @@
 """Jobs whose output is open, checked against jobs or statements that are fixed: the form-post
 stream against the form-post batch, the purge log against a direct count, the reject report
-against the constraint checks, the Bronze replay's numbering, and the nightly cycle's summary."""
+against the constraint checks, the Bronze replay's numbering, and the reports of the nightly
+and streaming publish cycles."""
 
 import datetime as dt
 import os
 
 import pytest
 
+from marquee.operators import moderation as W
 from marquee.plans import cycle, forms, ingest, moderation, oracle, streams
+from marquee.plans.context import context
 from tests.compare import duck
 
 AS_OF = dt.date(2026, 2, 1)
@@ -78,3 +81,23 @@ def test_nightly_cycle_summary(spark, root):
     assert summary["genre_stat_rows"] == genres
     assert summary["venue_stat_rows"] == venues + registered
     assert summary["purged"] == old
+
+
+def test_stream_publish_report(spark, root):
+    """The streaming cycle over the scraper runs (one micro-batch here) agrees with the batch
+    steps it runs: quarantine clears the audit, at most one batch is published, the purge drops
+    the old serving rows, and the scrape ingest quarantines what the batch quarantine would."""
+    report = streams.stream_publish(spark, root).collect()
+    assert len(report) == 1
+    row = report[0]
+    con = duck(root)
+    threshold = AS_OF - dt.timedelta(days=7)
+    old = con.sql(f"SELECT count(*) FROM serving_events WHERE event_date < DATE '{threshold}'").fetchall()[0][0]
+    ctx = context(spark, root)
+    ingested = ingest.scrape_ingest(ctx).listings
+    quarantined = W.quarantine_reasons(ingested, ctx.tables.venues, AS_OF).count()
+    assert row["audit_errors"] == 0
+    assert 0 < row["published"] <= 500
+    assert row["purged"] == old
+    assert row["quarantined"] == quarantined
+
