@@ -1,7 +1,7 @@
 """Jobs whose output is open, checked against jobs or statements that are fixed: the form-post
 stream against the form-post batch, the purge log against a direct count, the reject report
-against the constraint checks, the Bronze replay's numbering, and the reports of the nightly
-and streaming publish cycles."""
+against the constraint checks, the Bronze replay's numbering, the reports of the nightly and
+streaming publish cycles, and the audit log after an automatic cycle."""
 
 import datetime as dt
 import os
@@ -101,3 +101,15 @@ def test_stream_publish_report(spark, root):
     assert row["purged"] == old
     assert row["quarantined"] == quarantined
 
+
+
+def test_recent_audit_log_lists_this_runs_publishes(spark, root):
+    """After the automatic cycle (quarantine, audit, publish), the newest log entries are that
+    run's publish rows for the automatic user, newest log ids first."""
+    rows = moderation.recent_audit_log(spark, root).collect()
+    assert len(rows) == 20
+    assert {r["operation"] for r in rows} == {"publish"}
+    assert {r["admin_user"] for r in rows} == {"auto_publish"}
+    ids = [r["log_id"] for r in rows]
+    assert ids == sorted(ids, reverse=True) and len(set(ids)) == 20
+    assert len({r["event_id"] for r in rows}) == 20
