@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import bpe, fertility, packing, sharding, simhash, url_filter
+from marquee.llm import bpe, fertility, packing, sharding, simhash, url_filter, window_dedup
 from marquee.llm.texts import table
 
 SITE_RULES = (url_filter.site_rule("org", "/", "allow"), url_filter.site_rule("example.org", "/es/", "block"),
@@ -51,3 +51,8 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.group_documents(documents(spark, root), shingle=4, distance=4)
+
+
+def remove_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 20-word passages that earlier documents already hold."""
+    return window_dedup.remove_repeats(documents(spark, root), 20).drop("spans")
