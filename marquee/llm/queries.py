@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fertility, packing, sharding, simhash, url_filter, window_dedup
+from marquee.llm import bpe, fertility, packing, sharding, simhash, suffix_dedup, url_filter, window_dedup
 from marquee.llm.texts import table
 
 SITE_RULES = (url_filter.site_rule("org", "/", "allow"), url_filter.site_rule("example.org", "/es/", "block"),
@@ -56,3 +57,9 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_words(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 20-word passages that earlier documents already hold."""
     return window_dedup.remove_repeats(documents(spark, root), 20).drop("spans")
+
+
+def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 400-byte strings that also occur elsewhere."""
+    return (suffix_dedup.remove_repeats(documents(spark, root), 400)
+            .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"))

@@ -68,8 +68,7 @@ def cell_filter(hashes: DataFrame, bits: int = FILTER_BITS):
 
     Its size is fixed (16 MB by default) whatever the input. Asking it can only say "maybe" too
     often, never "no" for a value that is in it, so what it lets through must be checked."""
-    spark, column = hashes.sparkSession, hashes.columns[0]
-    low = bits - 10
+    spark, low = hashes.sparkSession, bits - 10
 
     def pack(batches):
         found = {}
@@ -82,7 +81,7 @@ def cell_filter(hashes: DataFrame, bits: int = FILTER_BITS):
             yield pa.RecordBatch.from_pydict({"block": pa.array(list(found), pa.int64()),
                                               "flags": [np.packbits(f).tobytes() for f in found.values()]})
 
-    cells = hashes.select(F.col(column).bitwiseAND((1 << bits) - 1).alias("cell")).where("cell is not null").distinct()
+    cells = hashes.toDF("hash").select(F.col("hash").bitwiseAND((1 << bits) - 1).alias("cell")).where("cell is not null").distinct()
     packed = (cells.repartition(F.shiftright("cell", low))
               .mapInArrow(pack, "block long, flags binary"))
     bitmap = np.zeros(1 << (bits - 3), np.uint8)
