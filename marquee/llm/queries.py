@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fertility, packing, sharding, simhash, suffix_dedup, url_filter, window_dedup
+from marquee.llm import bpe, fertility, neighbours, packing, sharding, simhash, suffix_dedup, url_filter, window_dedup
 from marquee.llm.texts import table
 
 SITE_RULES = (url_filter.site_rule("org", "/", "allow"), url_filter.site_rule("example.org", "/es/", "block"),
@@ -63,3 +63,9 @@ def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 400-byte strings that also occur elsewhere."""
     return (suffix_dedup.remove_repeats(documents(spark, root), 400)
             .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest embeddings of every 50th one, by cosine."""
+    rows = table(spark, root, "embeddings", ["vec_id", "embedding"])
+    return neighbours.search(rows, rows.where("vec_id % 50 = 0"))
