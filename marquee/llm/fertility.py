@@ -80,6 +80,25 @@ def fertility(path: str) -> Fertility:
     return Fertility(path)
 
 
+def score_batch(batch: pa.RecordBatch, path: str, least_words: int, most_repeated: int) -> pa.RecordBatch:
+    """Quality figures and verdict for the doc_id and text of each row."""
+    model = fertility(path)
+    texts = [x.encode() if x else b"" for x in batch.column("text").to_pylist()]
+    words = [t.split() for t in texts]
+    known, rows = model.cache.load(words), []
+    for doc, text, own in zip(batch.column("doc_id").to_pylist(), texts, words):
+        n, joined = len(own), b"".join(own)
+        chars = len(joined.decode("utf-8"))
+        script = "other" if 2 * (len(joined) - len(joined.translate(None, OTHER_LEADS))) > chars else "latin"
+        symbols, again = len(text) - len(text.translate(None, SYMBOLS)), repeated_words(own)
+        failed = n < least_words or 100 * again > most_repeated * n
+        found = model.measure(b"".join(map(known.__getitem__, own)), chars)
+        rows.append((doc, n, chars, symbols, repeated_lines(text), again, failed, bool(not failed and model.accepts(script, *found)), script, *found))
+    kinds = [pa.int64()] * 6 + [pa.bool_()] * 2 + [pa.string(), pa.int64()] + [pa.float64()] * 3
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in SCHEMA.split(", ")])
+
+
 def score_quality(docs: DataFrame, path: str, least_words: int = 50, most_repeated: int = 50) -> DataFrame:
     """Measure every whole text of ``docs`` (doc_id, text) and say whether it is kept.
 
@@ -89,21 +108,17 @@ def score_quality(docs: DataFrame, path: str, least_words: int = 50, most_repeat
     judged alike; other columns are ignored."""
 
     def run(batches):
-        model = fertility(path)
         for batch in slices(batches):
-            texts = [x.encode() if x else b"" for x in batch.column(1).to_pylist()]
-            words = [t.split() for t in texts]
-            known, rows = model.cache.load(words), []
-            for doc, text, own in zip(batch.column(0).to_pylist(), texts, words):
-                n, joined = len(own), b"".join(own)
-                chars = len(joined.decode("utf-8"))
-                script = "other" if 2 * (len(joined) - len(joined.translate(None, OTHER_LEADS))) > chars else "latin"
-                symbols, again = len(text) - len(text.translate(None, SYMBOLS)), repeated_words(own)
-                failed = n < least_words or 100 * again > most_repeated * n
-                found = model.measure(b"".join(map(known.__getitem__, own)), chars)
-                rows.append((doc, n, chars, symbols, repeated_lines(text), again, failed, bool(not failed and model.accepts(script, *found)), script, *found))
-            kinds = [pa.int64()] * 6 + [pa.bool_()] * 2 + [pa.string(), pa.int64()] + [pa.float64()] * 3
-            names = [c.split()[0] for c in SCHEMA.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            yield score_batch(batch, path, least_words, most_repeated)
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+
+
+def keep_good(docs: DataFrame, path: str, least_words: int = 50, most_repeated: int = 50) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` keeps, with all their columns."""
+
+    def run(batches):
+        for batch in slices(batches):
+            yield batch.filter(score_batch(batch, path, least_words, most_repeated).column("kept"))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fertility, neighbours, packing, sharding, simhash, suffix_dedup, url_filter, window_dedup
+from marquee.llm import bpe, fertility, maxent, neighbours, packing, sharding, simhash, suffix_dedup, url_filter, window_dedup
 from marquee.llm.texts import table
 
 SITE_RULES = (url_filter.site_rule("org", "/", "allow"), url_filter.site_rule("example.org", "/es/", "block"),
@@ -69,3 +69,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest embeddings of every 50th one, by cosine."""
     rows = table(spark, root, "embeddings", ["vec_id", "embedding"])
     return neighbours.search(rows, rows.where("vec_id % 50 = 0"))
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a language model trained on nine tenths of them."""
+    return maxent.score_documents(documents(spark, root))

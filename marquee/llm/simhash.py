@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -155,3 +155,14 @@ def group_documents(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
               .select(F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id")))
     return (prints.join(groups, F.col("fingerprint") == F.col("print"))
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, that of the smallest doc_id, with all columns.
+
+    Of rows with that same id one stays. Rows without an id can't be told apart and all stay."""
+    others = group_documents(docs, shingle, distance).where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own")
+    return (docs.select(own, "doc_id").join(others, F.col("doc_id") == F.col("other_id"), "left_anti")
+            .withColumn("copy", first).where("copy = 1 or doc_id is null").select("own.*"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import cell_filter, maybe_in, paired_blocks, slices, stage
-from marquee.llm.window_dedup import LOWEST_ID, among, chosen, keyed, lowest, mixed, rolling
+from marquee.llm.window_dedup import LOWEST_ID, among, chosen, keyed, lowest, mixed, rolling, text_mark
 
 GROUP = 24
 PART = 1 << 20
@@ -180,15 +180,15 @@ def cut_bytes(rows: DataFrame, repeats: DataFrame) -> DataFrame:
                     else:
                         merged.append([a, b])
                 kept = b"".join(text[a:b] for a, b in zip([0, *(b for _, b in merged)], [*(a for a, _ in merged), len(text)]))
-                out.append((sum(b - a for a, b in merged), [{"a": a, "b": b} for a, b in merged], hashlib.sha256(kept).hexdigest(), kept))
+                out.append((sum(b - a for a, b in merged), [{"a": a, "b": b} for a, b in merged], hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
             removed, spans, digests, kept = zip(*out) if out else [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("mark"), pa.array(removed, pa.int64()),
                                               pa.array(spans, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))),
-                                              pa.array(digests, pa.string()), pa.array(kept, pa.binary())],
+                                              pa.array(digests, pa.string()), pa.array(kept, pa.string())],
                                              ["id", "mark", "removed", "spans", "cut_sha256", "kept"])
 
     return (rows.mapInArrow(lambda batches: among(batches, touched), rows.schema).distinct().join(repeats, ["id", "mark"])
-            .mapInArrow(cut, "id long, mark long, removed long, spans array<struct<a:long,b:long>>, cut_sha256 string, kept binary"))
+            .mapInArrow(cut, "id long, mark long, removed long, spans array<struct<a:long,b:long>>, cut_sha256 string, kept string"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False) -> DataFrame:
@@ -196,8 +196,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False) -> D
 
     Texts are judged as UTF-8 on the input, not on what is left. Returns doc_id, n_bytes, n_removed,
     spans (removed intervals of bytes) and kept_sha256; with ``texts`` also mark, which tells rows
-    of one id apart (see ``keyed``), and kept, the remaining bytes (null: the whole text). A null
-    text is empty. Repeated rows are copies of each other, so both lose what they share. Other
+    of one id apart (see ``keyed``), and kept, the remaining text (null: all of it) without
+    characters that were cut in two. A null text is empty. Repeated rows are copies of each other, so both lose what they share. Other
     columns are ignored."""
     rows = keyed(docs)
 
@@ -228,4 +228,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False) -> D
         F.when(whole, F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("n_bytes").alias("b"))))
         .otherwise(F.coalesce("spans", F.array().cast("array<struct<a:long,b:long>>"))).alias("spans"),
         F.when(whole, F.lit(hashlib.sha256(b"").hexdigest())).otherwise(F.coalesce("cut_sha256", "whole_sha256")).alias("kept_sha256"),
-        *(["mark", F.when(whole, F.lit(b"")).otherwise(F.col("kept")).alias("kept")] if texts else []))
+        *(["mark", F.when(whole, F.lit("")).otherwise(F.col("kept")).alias("kept")] if texts else []))
+
+
+def clean_texts(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with all columns and rows, repeats removed from the text; see ``remove_repeats``."""
+    cut = remove_repeats(docs, length, texts=True).where("kept is not null").select(
+        F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("cut_id"), F.col("mark").alias("cut_mark"), F.col("kept").alias("cut_text")).distinct()
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own")
+    rows = docs.select(own, F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("own_id"), text_mark().alias("own_mark"))
+    joined = rows.join(cut, F.expr("own_id = cut_id and own_mark = cut_mark"), "left")
+    return joined.select(*(F.coalesce("cut_text", "own.text").alias(c) if c == "text" else F.col(f"own.`{c}`") for c in docs.columns))

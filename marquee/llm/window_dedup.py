@@ -18,7 +18,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import cell_filter, maybe_in, slices, stage
@@ -86,12 +86,16 @@ def kept_digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+def text_mark() -> Column:
+    """A checksum of the ``text`` column, null as empty."""
+    return F.shiftright(F.crc32(F.coalesce("text", F.lit("")).cast("binary")), 1)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """id, mark, key and text: rows are told apart by their id and a checksum of the text.
 
     Rows without an id get the lowest one; a null text is empty."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("id"), F.shiftright(F.crc32(text.cast("binary")), 1).alias("mark"), text.alias("text"))
+    rows = docs.select(F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("id"), text_mark().alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.select("id", "mark", F.xxhash64("id", "mark").alias("key"), "text")
 
 
