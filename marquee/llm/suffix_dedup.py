@@ -26,7 +26,7 @@ from marquee.llm.window_dedup import LOWEST_ID, among, chosen, keyed, lowest, mi
 GROUP = 24
 PART = 1 << 20
 BLOCK_BYTES = 1 << 20
-LIST_ROWS = 4096
+LIST_ROWS = 2048
 
 
 def suffix_order(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -35,17 +35,23 @@ def suffix_order(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     A suffix reaches to the end of its piece; equal suffixes keep the order of their pieces."""
     joined = b"\0".join(pieces) + b"\0"
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    stops = np.cumsum(sizes + 1) - 1
+    stops = (np.cumsum(sizes + 1) - 1).astype(np.int32)
     ends = np.repeat(stops, sizes + 1)
     letters = np.frombuffer(joined, np.uint8).astype(np.int16) + 1
     letters[stops] = 0
     # A suffix is smaller than its successor if the next differing letter is larger.
-    rise = np.diff(letters, append=np.int16(0))
-    turn = np.where(rise != 0, np.arange(len(letters)), len(letters) - 1)
-    small = (rise[np.minimum.accumulate(np.where(rise != 0, turn, len(letters) - 1)[::-1])[::-1]] > 0) & (letters > 0)
-    starts = np.flatnonzero(small)
-    suffixes = [joined[a:b] for a, b in zip(starts.tolist(), ends[starts].tolist())]
-    direct = starts[sorted(range(len(suffixes)), key=suffixes.__getitem__)]
+    rise = np.sign(np.diff(letters, append=np.int16(-1))).astype(np.int8)
+    turns = np.flatnonzero(rise)
+    small = np.repeat(rise[turns] > 0, np.diff(turns, prepend=-1)) & (letters > 0)
+    starts = np.flatnonzero(small).astype(np.int32)
+    # Sorted one pair of first letters at a time, so that few suffixes are held as copies.
+    pairs = letters[starts].astype(np.int32) * 257 + letters[starts + 1]
+    starts = starts[np.argsort(pairs, kind="stable")]
+    direct = [starts[:0]]
+    for part in np.split(starts, np.cumsum(np.bincount(pairs))[np.unique(pairs)][:-1]) if len(starts) else []:
+        suffixes = [joined[a:b] for a, b in zip(part.tolist(), ends[part].tolist())]
+        direct.append(part[sorted(range(len(suffixes)), key=suffixes.__getitem__)] if len(part) > 1 else part)
+    direct = np.concatenate(direct)
     bounds = np.searchsorted(letters[direct], np.arange(258))
     waiting: list[list[np.ndarray]] = [[] for _ in range(258)]
     order = []
