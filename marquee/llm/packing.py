@@ -12,6 +12,7 @@ Only the histogram of piece lengths is planned, so the plan has a fixed size wha
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 from functools import lru_cache
@@ -27,6 +28,8 @@ from marquee.llm.texts import PieceCache, slices, stage, strings
 
 END = (0).to_bytes(4, "little")
 MARK = "<|startoftext|>"
+# Words of one part, or two with the signs behind them, under the vocabulary's split rule.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,!#$%&*|]+)?")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -39,16 +42,29 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.token_to_id(MARK)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), np.bool_)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.cache = PieceCache(self._encode)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        out = {}
-        plain = [w for w in words if self.mark is not None and "<|" not in w]
-        for start in range(0, len(plain), 4096):
-            some = plain[start:start + 4096]
+        """Many words in one call: plain ones are told apart by the ids that end a part, others by a mark between them."""
+        out, plain, marked = {}, [], []
+        for word in words:
+            match = PLAIN.fullmatch(word)
+            if match:
+                plain.append((word, 2 if match[1] else 1))
+            elif self.mark is not None and "<|" not in word:
+                marked.append(word)
+        for start in range(0, len(plain), 256):
+            some = plain[start:start + 256]
+            ids = self._ids(" ".join(w for w, _ in some))
+            ends = (np.flatnonzero(self.ends[ids])[np.cumsum([n for _, n in some]) - 1] + 1).tolist()
+            out.update((w, ids[a:b].tobytes()) for (w, _), a, b in zip(some, [0, *ends], ends))
+        for start in range(0, len(marked), 256):
+            some = marked[start:start + 256]
             ids = self._ids(MARK.join(some))
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             out.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *(e + 1 for e in ends)], ends))
