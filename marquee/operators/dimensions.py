@@ -58,7 +58,7 @@ def load_dimension(existing: DataFrame, rows: DataFrame, kind: str, now: Column,
                                           F.min_by(payload, F.col(order_col)).alias("_row"))
     taken = existing.select(F.col(dim.slug).alias("_slug")).distinct()
     fresh = firsts.join(taken, "_slug", "left_anti")
-    numbered = I.assign_ids(fresh, [F.col("_first")], I.block_of(F.col("_first")), I.max_id(existing, dim.key),
+    numbered = I.assign_ids(fresh, [F.col("_first")], I.max_id(existing, dim.key),
                             id_col=dim.key)
     out = []
     for c in columns:

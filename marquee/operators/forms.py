@@ -49,7 +49,7 @@ def register_venues(posts: DataFrame, venues: DataFrame, base_id: int, now: Colu
     accepted = other.join(existing, "venue_slug", "left_anti")
     per_slug = accepted.groupBy("venue_slug").agg(F.min("id").alias("_first"),
                                                   F.min_by(F.trim("name"), "id").alias("venue_name"))
-    numbered = I.assign_ids(per_slug, [F.col("_first")], I.block_of(F.col("_first")), base_id, id_col="venue_id")
+    numbered = I.assign_ids(per_slug, [F.col("_first")], base_id, id_col="venue_id")
     new_venues = numbered.select("venue_id", "venue_name", "venue_slug", F.lit(True).alias("is_active"),
                                  now.alias("created_at"), now.alias("updated_at"))
     post_venue = accepted.join(numbered.select("venue_slug", "venue_id"), "venue_slug").select("id", "venue_id")

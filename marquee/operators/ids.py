@@ -1,23 +1,10 @@
 """Dense, order-preserving id assignment without a single-task global sort.
 
-Auto-increment semantics: new rows get ``base + 1, base + 2, ...`` in a given
-total order; existing ids never change.  ``monotonically_increasing_id``
-depends on partitioning and a global ``row_number`` runs in one task, so the
-numbering is done in two levels:
-
-1. rows are grouped into blocks by an integer key that is non-decreasing in
-   the order (for example ``run_id div 1024``); a per-block count is a small
-   aggregate with one row per block, stored once as a checkpoint;
-2. a running sum over the block counts gives each block's offset.  Up to
-   ``DIRECT_BLOCKS`` blocks this is one window over the block table; beyond
-   that (sparse keys give about one block per row) blocks are grouped by
-   ``block div 1024`` -- at most 1024 distinct integer blocks per group -- and
-   the running sum of the group totals is found the same way, so no task ever
-   holds more than ``DIRECT_BLOCKS`` block rows;
-3. rows are numbered within their block by a window partitioned by block.
-
-The result depends only on the data, never on partitioning, so a retried or
-rescheduled task produces the same ids.
+Auto-increment semantics: new rows get ``base + 1, base + 2, ...`` in a given total order; existing
+ids never change.  Rows are range-partitioned and sorted by that order, and each keeps its partition
+and its place there.  These are checkpointed, so a recomputed task can't move a row.  The rows before
+a partition are then counted from one number per partition.  The method is the same at every size
+and for keys of any type, and a hot prefix is split like any other range.
 """
 
 from __future__ import annotations
@@ -27,47 +14,23 @@ from pyspark.sql import functions as F
 
 from marquee.session import ensure_checkpoint_dir
 
-DEFAULT_BLOCK = 1024
-# Most block rows one window may number in a single task.
-DIRECT_BLOCKS = 1 << 16
-
-
-def block_of(key: Column, size: int = DEFAULT_BLOCK) -> Column:
-    """A block key that is non-decreasing in ``key`` (a non-negative integer)."""
-    return F.floor(key / F.lit(size)).cast("bigint")
-
-
-def block_offsets(counts: DataFrame, direct: int = DIRECT_BLOCKS, fanout: int = DEFAULT_BLOCK) -> DataFrame:
-    """``(_block, _offset)``: the exclusive running sum of ``_n`` in ``_block`` order, for a
-    table with one row per distinct integer ``_block``."""
-    if counts.count() <= direct:
-        before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    grouped = counts.withColumn("_group", F.floor(F.col("_block") / F.lit(fanout)).cast("bigint"))
-    before = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    local = grouped.withColumn("_local", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    totals = grouped.groupBy(F.col("_group").alias("_block")).agg(F.sum("_n").alias("_n")).checkpoint()
-    upper = block_offsets(totals, direct, fanout).select(F.col("_block").alias("_group"),
-                                                         F.col("_offset").alias("_group_offset"))
-    return local.join(upper, "_group").select("_block", (F.col("_group_offset") + F.col("_local")).alias("_offset"))
-
+# monotonically_increasing_id puts the partition above this many bits of the place.
+PLACE_BITS = 33
 
-def assign_ids(df: DataFrame, order_by: list[Column], block: Column, base: int,
-               id_col: str = "event_id") -> DataFrame:
-    """Add ``id_col`` = base + (rank of the row in ``order_by``), starting at base + 1.
 
-    ``block`` must be an integer non-decreasing along ``order_by``; every block should hold
-    a bounded number of rows (each block is numbered inside one task).
-    """
+def assign_ids(df: DataFrame, order_by: list[Column], base: int, id_col: str = "event_id") -> DataFrame:
+    """Add ``id_col`` = base + (rank of the row in ``order_by``), starting at base + 1."""
     ensure_checkpoint_dir(df.sparkSession)
-    blocked = df.withColumn("_block", block)
-    counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    offsets = block_offsets(counts)
-    within = Window.partitionBy("_block").orderBy(*order_by)
-    numbered = blocked.withColumn("_rn", F.row_number().over(within))
-    return (numbered.join(offsets, "_block")
-            .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_rn")).cast("bigint"))
-            .drop("_block", "_offset", "_rn"))
+    placed = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    placed = placed.withColumns({"_part": F.shiftright("_at", PLACE_BITS),
+                                 "_place": F.col("_at").bitwiseAND((1 << PLACE_BITS) - 1)})
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (placed.join(offsets, "_part")
+            .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_place") + 1).cast("bigint"))
+            .drop("_at", "_part", "_place", "_offset"))
 
 
 def max_id(df: DataFrame, col: str) -> int:

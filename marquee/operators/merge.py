@@ -114,13 +114,10 @@ def identity(df: DataFrame) -> DataFrame:
 
 def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: int,
                   materialize: Callable[[DataFrame], DataFrame] = identity,
-                  order_cols: tuple[str, ...] = ("source_id", "position"),
-                  block: Callable[[Column], Column] | None = None) -> tuple[DataFrame, DataFrame]:
+                  order_cols: tuple[str, ...] = ("source_id", "position")) -> tuple[DataFrame, DataFrame]:
     """Upsert valid records (with ``uid``) into ``listings``.
 
-    Records apply in ``order_cols`` order; ``block`` maps the order struct to a numbering
-    block that is non-decreasing in it (default: the run id in blocks of 1024).  Records that
-    carry ``genres_concat`` (form posts) set it; scraped records clear it.
+    Records apply in ``order_cols`` order.  Records that carry ``genres_concat`` (form posts) set it; scraped records clear it.
 
     Returns (new listing store, per-uid summary with ``event_id``, ``is_new`` and the last
     non-empty genre and artist lists).  ``materialize`` stores the merged rows once so that
@@ -145,15 +142,14 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
         F.max_by(values, order).alias("last"),
         F.max_by(F.col("genre_ids"), nonempty("genre_ids")).alias("genre_list"),
         F.max_by(F.col("artist_ids"), nonempty("artist_ids")).alias("artist_list"))
-    block_expr = (block(F.col("first_seen")) if block is not None
-                  else I.block_of(F.col(f"first_seen.{order_cols[0]}")))
 
     existing = listings.select(*[F.col(c).alias(f"o_{c}") if c != "uid" else F.col(c) for c in LISTING_COLUMNS])
-    joined = existing.join(per_uid, "uid", "full_outer")
+    # Only the new keys are numbered, in a narrow table.
+    fresh = per_uid.select("uid", "first_seen").join(listings.select("uid"), "uid", "left_anti")
+    new_ids = I.assign_ids(fresh, [F.col("first_seen")], base_id, id_col="_new_id").select("uid", "_new_id")
+    joined = existing.join(per_uid, "uid", "full_outer").join(new_ids, "uid", "left")
     is_new = F.col("o_event_id").isNull()
-    new_rows = I.assign_ids(joined.where(is_new), [F.col("first_seen")], block_expr, base_id, id_col="_new_id")
-    old_rows = joined.where(~is_new).withColumn("_new_id", F.lit(None).cast("bigint"))
-    rows = materialize(old_rows.unionByName(new_rows))
+    rows = materialize(joined)
 
     matched = F.col("last").isNotNull()
 

@@ -4,7 +4,7 @@ Listing queries read the serving table, which is written partitioned by
 ``event_date``; their date predicates prune partitions and push down to the
 Parquet scan.  Top-k reports use ``orderBy(...).limit(k)`` (a distributed
 top-k) and number the k survivors afterwards.  Full rankings without a limit
-are numbered with the two-level scheme of ``ids.assign_ids`` so that no single
+are numbered with the range scheme of ``ids.assign_ids`` so that no single
 task sorts the whole table.
 """
 
@@ -25,9 +25,9 @@ def ranked_top(df: DataFrame, order: list[Column], limit: int, columns: list[str
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *columns)
 
 
-def ranked_all(df: DataFrame, order: list[Column], block: Column, columns: list[str]) -> DataFrame:
-    """Every row with ``rank`` from 1 in ``order``; ``block`` must be non-decreasing in it."""
-    numbered = I.assign_ids(df, order, block, 0, id_col="rank")
+def ranked_all(df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """Every row with ``rank`` from 1 in ``order``."""
+    numbered = I.assign_ids(df, order, 0, id_col="rank")
     return numbered.select(F.col("rank").cast("int").alias("rank"), *columns)
 
 
@@ -57,7 +57,6 @@ def venue_events(serving: DataFrame, venue_id: int, as_of: dt.date) -> DataFrame
     """One venue's events from ``as_of`` on, by date then id (no limit)."""
     rows = serving.where((F.col("venue_id") == F.lit(venue_id)) & (F.col("event_date") >= F.lit(as_of)))
     return ranked_all(rows, [F.col("event_date"), F.col("event_id")],
-                      F.datediff(F.col("event_date"), F.lit(dt.date(1970, 1, 1))).cast("bigint"),
                       ["event_id", "event_name", "event_date", "start_time", "genres_concat", "price_min"])
 
 
@@ -134,7 +133,7 @@ def quality_assertions(listings: DataFrame, listing_genres: DataFrame, as_of: dt
 def active_venues(venues: DataFrame) -> DataFrame:
     """Active venues ranked by lower-case name (as stored) then id."""
     key = F.lower("venue_name")
-    return ranked_all(venues.where(F.col("is_active")), [key, F.col("venue_id")], F.substring(key, 1, 3),
+    return ranked_all(venues.where(F.col("is_active")), [key, F.col("venue_id")],
                       ["venue_id", "venue_name"])
 
 

@@ -12,7 +12,6 @@ from marquee.plans import moderation as MJ
 from marquee.plans.context import JobContext, context
 from marquee.plans.ingest import INGEST_COLUMNS, scrape_ingest
 
-SECONDS_PER_HOUR = 3600
 
 
 def empty_like(df: DataFrame) -> DataFrame:
@@ -44,9 +43,7 @@ def replay(ctx: JobContext) -> DataFrame:
     empty = empty_like(t.listings)
     store, per_uid = M.merge_records(
         valid, empty, ctx.now_col, 0, materialize=lambda df: out.replace(df, "replayed_listing_rows"),
-        order_cols=("arrival", "source_type", "source_id", "position"),
-        block=lambda first: F.floor(F.unix_seconds(first["arrival"].cast("timestamp")) / SECONDS_PER_HOUR)
-        .cast("bigint"))
+        order_cols=("arrival", "source_type", "source_id", "position"))
     genres = M.replace_bridge(empty_like(t.listing_genres), per_uid, "genre_list", "genre_id", "int", ordered=False)
     artists = M.replace_bridge(empty_like(t.listing_artists), per_uid, "artist_list", "artist_id", "bigint",
                                ordered=True)

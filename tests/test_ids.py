@@ -12,35 +12,29 @@ def enumerate_sorted(keys, base):
     return {k: base + i + 1 for i, k in enumerate(sorted(keys))}
 
 
+@pytest.mark.parametrize("partitions", ["1", "3", "17"])
 @pytest.mark.parametrize("spread", [1, 1_000_003])
-def test_ids_follow_the_order_dense_or_sparse(spark, spread):
-    """Dense keys fill few blocks; sparse keys give one block per row."""
+def test_ids_follow_the_order(spark, spread, partitions):
+    """Dense and sparse keys, over any number of partitions."""
     rng = random.Random(7)
-    keys = rng.sample(range(5_000), 3_000)
-    rows = [(k * spread,) for k in keys]
-    df = spark.createDataFrame(rows, "k bigint")
-    got = I.assign_ids(df, [F.col("k")], I.block_of(F.col("k")), 100, id_col="id").collect()
-    assert {r["k"]: r["id"] for r in got} == enumerate_sorted([k for (k,) in rows], 100)
-
-
-@pytest.mark.parametrize("direct", [1, 3, 10])
-def test_block_offsets_recurse_when_the_block_table_is_large(spark, direct):
-    """Forcing the grouped path at every level gives the same running sums."""
-    rng = random.Random(11)
-    blocks = sorted(rng.sample(range(10_000_000), 200))
-    counts = [(b, rng.randint(1, 9)) for b in blocks]
-    df = spark.createDataFrame(counts, "_block bigint, _n bigint")
-    got = {r["_block"]: r["_offset"] for r in I.block_offsets(df, direct=direct, fanout=4).collect()}
-    running, want = 0, {}
-    for b, n in counts:
-        want[b] = running
-        running += n
-    assert got == want
-
-
-def test_ids_with_negative_and_repeated_block_keys(spark):
-    """Blocks may be negative; rows sharing a block are ordered by the full key."""
+    keys = [k * spread for k in rng.sample(range(5_000), 3_000)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = I.assign_ids(spark.createDataFrame([(k,) for k in keys], "k bigint"), [F.col("k")], 100, id_col="id").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r["k"]: r["id"] for r in got} == enumerate_sorted(keys, 100)
+
+
+def test_text_keys_with_one_hot_prefix(spark):
+    """Names that nearly all begin alike, as venue names do."""
+    names = [f"The {i:05d}" for i in range(4_000)] + ["A", "Zoo", "the end"]
+    got = I.assign_ids(spark.createDataFrame([(n,) for n in names], "k string"), [F.col("k")], 0, id_col="id").collect()
+    assert {r["k"]: r["id"] for r in got} == enumerate_sorted(names, 0)
+
+
+def test_ids_with_negative_and_repeated_first_keys(spark):
     rows = [(b, k) for b in (-3, -1, 0, 2) for k in (5, 1, 3)]
-    df = spark.createDataFrame(rows, "b bigint, k bigint")
-    got = I.assign_ids(df, [F.col("b"), F.col("k")], F.col("b"), 0, id_col="id").collect()
+    got = I.assign_ids(spark.createDataFrame(rows, "b bigint, k bigint"), [F.col("b"), F.col("k")], 0, id_col="id").collect()
     assert {(r["b"], r["k"]): r["id"] for r in got} == enumerate_sorted(rows, 0)
