@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Text forms accepted by the strict converters.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-HMS_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-HM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
-DIGITS_PATTERN = r"^[0-9]+$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+HMS_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+HM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def member(v: Column, name: str) -> Column:
@@ -125,8 +125,9 @@ def to_boolean_strict(v: Column) -> Column:
 
 
 def to_bigint_array(v: Column) -> Column:
-    """A JSON list of integers as ARRAY<BIGINT>; NULL when it is not such a list."""
-    return F.when(is_array(v), F.try_variant_get(v, "$", "array<bigint>"))
+    """A JSON list as ARRAY<BIGINT>, NULL for every element that isn't an integer; NULL when it is no list."""
+    return F.when(is_array(v), F.transform(F.try_variant_get(v, "$", "array<variant>"),
+                                           lambda x: F.when(is_integer(x), F.try_variant_get(x, "$", "bigint"))))
 
 
 def event_uid(venue_id: Column, event_date: Column, start_time: Column) -> Column:

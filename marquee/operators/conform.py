@@ -107,7 +107,7 @@ def conform_submission(posts: DataFrame) -> DataFrame:
     def given(name: str) -> Column:
         return F.when(~C.php_empty(val(name)), val(name))
 
-    free = val("is_free").isNotNull()
+    free = F.coalesce(F.map_contains_key(F.col("form"), F.lit("is_free")), F.lit(False))
     venue = val("venue_id")
     return forms.select(
         F.col("id").alias("source_id"),

@@ -21,9 +21,6 @@ from marquee.operators import rollups as U
 from marquee.operators.merge import LISTING_COLUMNS
 from marquee.operators.validate import ends_before_start
 
-# Largest chosen-id set that publishing broadcasts (a scheduled batch is far below it).
-BROADCAST_CHOSEN_LIMIT = 100_000
-
 AUDIT_LOG_COLUMNS = ["operation", "event_id", "admin_user", "notes", "executed_at"]
 
 
@@ -113,8 +110,7 @@ class PublishResult:
 
 def publish(listings: DataFrame, venues: DataFrame, genres: DataFrame, artists: DataFrame,
             listing_genres: DataFrame, listing_artists: DataFrame, serving: DataFrame, chosen: DataFrame,
-            now: dt.datetime, user: str, notes: str | None, multiword: bool = False,
-            chosen_bound: int | None = None) -> PublishResult:
+            now: dt.datetime, user: str, notes: str | None, multiword: bool = False) -> PublishResult:
     """Publish the chosen listings (``chosen.event_id``).
 
     1. Genres named in each chosen listing's comma list are added to the bridge.
@@ -122,13 +118,8 @@ def publish(listings: DataFrame, venues: DataFrame, genres: DataFrame, artists:
        serving table only gets the listing's name and ``updated_at``; otherwise a full
        serving row is built from the venue and the genre and lineup rollups.
     3. Their status becomes published with ``published_at``; one audit row each.
-
-    ``chosen_bound`` is a proven upper bound on the number of chosen ids (a batch size);
-    only then are the ids broadcast, otherwise the optimizer picks the join.
     """
     chosen_ids = chosen.select("event_id").distinct()
-    if chosen_bound is not None and chosen_bound <= BROADCAST_CHOSEN_LIMIT:
-        chosen_ids = F.broadcast(chosen_ids)
     chosen_rows = listings.join(chosen_ids, "event_id", "left_semi")
     added = U.match_genres(chosen_rows, genres, listing_genres, multiword)
     bridge = listing_genres.select("event_id", "genre_id", "is_primary").unionByName(added)

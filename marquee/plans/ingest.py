@@ -111,10 +111,14 @@ def event_uid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Column and CHECK-constraint violations of every payload element; rejects are written."""
+    """Column and CHECK-constraint violations of every payload element; valid and rejected
+    elements are written apart, the latter with their reasons."""
     ctx = context(spark, root)
     checked = ctx.out.replace(V.check_constraints(CF.conform_records(B.scrape_records(ctx.tables.scrape_runs))),
                               "constraint_checks")
+    valid, rejected = V.split_valid(checked)
+    ctx.out.replace(valid, "valid_scrape_records")
+    ctx.out.replace(rejected, "rejected_scrape_records")
     return checked
 
 
@@ -123,8 +127,9 @@ def bundle_scrape_records(spark: SparkSession, root: str) -> DataFrame:
     ctx = context(spark, root)
     runs = ctx.tables.scrape_runs.select(F.col("id").alias("run_id"), "scraper_source", "scraped_at",
                                          "raw_payload")
-    bundled = B.bundle_scrape_records(runs)
-    return ctx.out.replace(bundled, "bronze_scraper_raw")
+    bundled = ctx.out.replace(B.bundle_scrape_records(runs), "scraper_bundle")
+    ctx.out.append_new(bundled, "bronze_scraper_raw", "run_id")
+    return bundled
 
 
 def uid_uniqueness(spark: SparkSession, root: str) -> DataFrame:

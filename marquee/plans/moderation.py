@@ -49,8 +49,7 @@ def append_log(ctx: JobContext, rows: DataFrame, name: str = AUDIT_LOG) -> DataF
     current = ctx.out.read_log(name)
     base = I.max_id(current, "log_id") if current is not None else 0
     order_key = F.coalesce(F.col("event_id"), F.lit(-1)) if "event_id" in rows.columns else F.lit(0)
-    numbered = I.assign_ids(rows.withColumn("_k", order_key), [F.col("_k")], I.block_of(F.col("_k") + 1),
-                            base, id_col="log_id").drop("_k")
+    numbered = I.assign_ids(rows.withColumn("_k", order_key), [F.col("_k")], base, id_col="log_id").drop("_k")
     cols = ["log_id"] + [c for c in rows.columns]
     return ctx.out.append(numbered.select(*cols), name)
 
@@ -96,7 +95,7 @@ def publish_chosen(ctx: JobContext, state: State, chosen: DataFrame, user: str,
                    bound: int | None = None) -> W.PublishResult:
     t = ctx.tables
     return W.publish(state.listings, t.venues, t.genres, t.artists, state.listing_genres, state.listing_artists,
-                     state.serving, chosen, ctx.now, user, notes, chosen_bound=bound)
+                     state.serving, chosen, ctx.now, user, notes)
 
 
 def publish_events(spark: SparkSession, root: str, first: dt.date | None = None, days: int = 29) -> DataFrame:

@@ -68,6 +68,11 @@ class Warehouse:
         result.createOrReplaceTempView(name)
         return result
 
+    def append_new(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """Append the rows whose ``key`` the log table ``name`` doesn't hold yet, so a rerun adds nothing."""
+        held = self.read_log(name)
+        return self.append(df if held is None else df.join(held.select(key), key, "left_anti").select(*df.columns), name)
+
     def read_log(self, name: str) -> DataFrame | None:
         """The whole log table ``name``, or None when nothing was appended yet."""
         target = f"{self.path(name)}/log"
