@@ -50,9 +50,12 @@ def load_dimension(existing: DataFrame, rows: DataFrame, kind: str, now: Column,
     dim = DIMENSIONS[kind]
     columns = [c for c in existing.columns if c != dim.key]
     given = F.col(dim.slug) if dim.slug in rows.columns else F.lit(None).cast("string")
-    slugged = rows.withColumn("_slug", F.when(given.isNotNull() & (given != ""), given)
-                              .otherwise(clean_slug(F.col(dim.name))))
-    slugged = slugged.where(F.col(dim.name).isNotNull() & (F.col("_slug") != ""))
+    derived = clean_slug(F.col(dim.name))
+    # A name without any Latin letter or digit gets a slug from its hash.
+    derived = F.when(derived != "", derived).otherwise(F.substring(F.md5(F.trim(F.col(dim.name))), 1, 12))
+    has_name = F.coalesce(F.trim(F.col(dim.name)) != "", F.lit(False))
+    nameless = rows.where(~has_name).select(order_col, given.alias("slug"), F.lit("missing_name").alias("reason"))
+    slugged = rows.where(has_name).withColumn("_slug", F.when(given != "", given).otherwise(derived))
     payload = F.struct(*[F.col(c) for c in rows.columns])
     firsts = slugged.groupBy("_slug").agg(F.min(order_col).alias("_first"),
                                           F.min_by(payload, F.col(order_col)).alias("_row"))
@@ -81,5 +84,6 @@ def load_dimension(existing: DataFrame, rows: DataFrame, kind: str, now: Column,
                 .where(F.col("_taken").isNotNull() | (F.col(order_col) != F.col("_first")))
                 .select(order_col, F.col("_slug").alias("slug"),
                         F.when(F.col("_taken").isNotNull(), F.lit("slug_exists"))
-                        .otherwise(F.lit("repeated_slug")).alias("reason")))
+                        .otherwise(F.lit("repeated_slug")).alias("reason"))
+                .unionByName(nameless))
     return loaded, rejected

@@ -39,6 +39,17 @@ def test_first_row_per_slug_wins_and_defaults_apply(spark):
     assert sorted((r["n"], r["reason"]) for r in rejected.collect()) == [(2, "repeated_slug"), (3, "slug_exists")]
 
 
+def test_every_row_is_loaded_or_rejected(spark):
+    # Made-up artist rows: other scripts, missing and blank names, a repeated slug.
+    existing = spark.createDataFrame([], "artist_id bigint, artist_name string, artist_slug string, is_active boolean")
+    rows = spark.createDataFrame([(1, "東京", None), (2, None, "given"), (3, "  ", None), (4, "Ann", None), (5, "ann", None), (6, "Москва", "")],
+                                 "n bigint, artist_name string, artist_slug string")
+    loaded, rejected = load_dimension(existing, rows, "artists", F.lit(None).cast("timestamp_ntz"), "n")
+    slugs = {r["input_order"]: r["artist_slug"] for r in loaded.collect()}
+    assert set(slugs) == {1, 4, 6} and all(slugs.values()) and len(set(slugs.values())) == 3
+    assert sorted((r["n"], r["reason"]) for r in rejected.collect()) == [(2, "missing_name"), (3, "missing_name"), (5, "repeated_slug")]
+
+
 def test_clean_slug(spark):
     df = spark.createDataFrame([(" Zouk  Singapore! ",), ("--A&B--",)], "name string")
     assert [r[0] for r in df.select(clean_slug(F.col("name"))).collect()] == ["zouk-singapore", "a-b"]
