@@ -28,8 +28,9 @@ from marquee.llm.texts import PieceCache, slices, stage, strings
 
 END = (0).to_bytes(4, "little")
 MARK = "<|startoftext|>"
-# Words of one part, or two with the signs behind them, under the vocabulary's split rule.
-PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,!#$%&*|]+)?")
+# Words of letters, or letters with signs behind them: the vocabulary's split rule parts the two.
+SIGNS = ".,!#$%&*|"
+PLAIN = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{SIGNS}]*")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -44,25 +45,27 @@ class WordIds:
         self.mark = self.tokenizer.token_to_id(MARK)
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), np.bool_)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.cache = PieceCache(self._encode)
+        self.parts = PieceCache(self._encode_parts, 120 << 20)
+        self.words = PieceCache(self._encode, 160 << 20)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Many runs of letters or signs in one call, told apart by the ids that end a run."""
+        out = []
+        for start in range(0, len(parts), 256):
+            ids = self._ids(" ".join(parts[start:start + 256]))
+            ends, ids = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+            out += [ids[a:b] for a, b in zip([0, *ends], ends)]
+        return out
+
     def _encode(self, words: list[str]) -> list[bytes]:
-        """Many words in one call: plain ones are told apart by the ids that end a part, others by a mark between them."""
-        out, plain, marked = {}, [], []
-        for word in words:
-            match = PLAIN.fullmatch(word)
-            if match:
-                plain.append((word, 2 if match[1] else 1))
-            elif self.mark is not None and "<|" not in word:
-                marked.append(word)
-        for start in range(0, len(plain), 256):
-            some = plain[start:start + 256]
-            ids = self._ids(" ".join(w for w, _ in some))
-            ends = (np.flatnonzero(self.ends[ids])[np.cumsum([n for _, n in some]) - 1] + 1).tolist()
-            out.update((w, ids[a:b].tobytes()) for (w, _), a, b in zip(some, [0, *ends], ends))
+        """Plain words from the ids of their letters and signs; others many in one call with a mark between them."""
+        plain = {w: w.rstrip(SIGNS) for w in words if PLAIN.fullmatch(w)}
+        known = self.parts.load([[c.lower() for c in plain.values()], [w[len(c):] for w, c in plain.items() if w != c]])
+        out = {w: known[c.lower()] + known[w[len(c):]] if w != c else known[c.lower()] for w, c in plain.items()}
+        marked = [w for w in words if w not in plain and "<|" not in w] if self.mark is not None else []
         for start in range(0, len(marked), 256):
             some = marked[start:start + 256]
             ids = self._ids(MARK.join(some))
@@ -71,9 +74,7 @@ class WordIds:
         return [out[w] if w in out else self._ids(w).tobytes() for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.cache.load(words)
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        return self.words.join([t.replace("\n", " ").split(" ") for t in texts])
 
 
 @lru_cache(maxsize=2)

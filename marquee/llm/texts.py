@@ -62,6 +62,14 @@ class PieceCache:
             self.size += sum(map(len, missing)) + sum(map(len, ids)) + 190 * len(missing)
         return self.known
 
+    def join(self, documents: list[list]) -> list[bytes]:
+        """The ids of each document, given as its pieces in order."""
+        found = [list(map(self.known.get, pieces)) for pieces in documents]
+        missing = {p for pieces, ids in zip(documents, found) if None in ids for p, i in zip(pieces, ids) if i is None}
+        known = self.load([missing])
+        return [b"".join([known[p] if i is None else i for p, i in zip(pieces, ids)] if None in ids else ids)
+                for pieces, ids in zip(documents, found)]
+
 
 def cell_filter(hashes: DataFrame, bits: int = FILTER_BITS):
     """Broadcast a bitmap of ``2**bits`` cells with a cell set for every value of the one long column.

@@ -51,6 +51,17 @@ def test_packing_places_every_piece_without_gaps(spark):
     assert len(sequences) <= math.ceil(sum(r["length"] for r in rows) / 256) + 2
 
 
+def test_word_ids_equal_the_public_tokenizer():
+    words = packing.WordIds(vocabulary("word_bpe_49k.json"))
+    texts = ["Word, WORD. word... it's A'S", "ÉCOLE, e\u0301a straße!!! ẞ", "İstanbul ΑΣ, 中文,abc ﬁ", "a<|startoftext|>b <|endoftext|>", ",,, x|y\t\r\nz", "", "  "]
+    for caches in ("fresh", "filled", "overflowing"):
+        if caches == "overflowing":
+            words.words.limit = words.parts.limit = 0
+        expected = [ids_bytes(e.ids) for e in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert words.encode(texts) == expected, caches
+        texts = [*texts, f"New {caches}, words."]
+
+
 def test_plan_is_close_to_the_lower_bound():
     rng = np.random.default_rng(3)
     counts = np.bincount(np.minimum(rng.lognormal(4.5, 1, 20000).astype(int) + 1, 512), minlength=513)
