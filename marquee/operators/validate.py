@@ -72,6 +72,13 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     return child.join(parent_keys, key, "left_anti")
 
 
+def with_parents(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Rows of ``child`` whose every key in ``parents`` names a row of that key's table."""
+    for key, parent in parents.items():
+        child = child.join(parent.select(key), key, "left_semi").select(*child.columns)
+    return child
+
+
 def check_foreign_keys(listings: DataFrame, listing_genres: DataFrame, listing_artists: DataFrame,
                        venues: DataFrame, genres: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per broken reference: ``child, event_id, missing, ref_id``.

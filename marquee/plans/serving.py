@@ -136,10 +136,13 @@ def event_genre_detail(spark: SparkSession, root: str, status: str = "pending",
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Broken references of the listing store and its bridges; the orphans are written apart."""
+    """Broken references of the listing store and its bridges; orphans and valid rows are written apart."""
     ctx = context(spark, root)
     t = ctx.tables
     broken = V.check_foreign_keys(t.listings, t.listing_genres, t.listing_artists, t.venues, t.genres, t.artists)
+    ctx.out.replace(V.with_parents(t.listings, {"venue_id": t.venues}), "valid_listings")
+    ctx.out.replace(V.with_parents(t.listing_genres, {"event_id": t.listings, "genre_id": t.genres}), "valid_listing_genres")
+    ctx.out.replace(V.with_parents(t.listing_artists, {"event_id": t.listings, "artist_id": t.artists}), "valid_listing_artists")
     return ctx.out.replace(broken, "foreign_key_orphans")
 
 
