@@ -16,7 +16,6 @@ import re
 from bisect import bisect_left, insort
 from collections import Counter
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,8 @@ MARK = "<|startoftext|>"
 # Words of letters, or letters with signs behind them: the vocabulary's split rule parts the two.
 SIGNS = ".,!#$%&*|"
 PLAIN = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{SIGNS}]*")
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
-PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, place long"
+PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 class WordIds:
@@ -97,12 +96,12 @@ def cut_pieces(docs: DataFrame, path: str, capacity: int) -> DataFrame:
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     length = len(own) // 4
-                    rows.append((doc, piece, start // 4, length, crc32(own), part, int(seen[length])))
+                    rows.append((doc, piece, start // 4, length, own, part, int(seen[length])))
                     seen[length] += 1
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"])
+                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()))],
+                    ["doc_id", "piece", "start", "length", "ids", "part", "place"])
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
@@ -213,7 +212,8 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = 2048) -> DataFram
 
     A null text counts as empty and has just the end id. Rows with equal ids or texts are packed
     one by one, an empty table gives an empty result, and other columns are ignored. Returns
-    doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
+    doc_id, piece, start, length, ids (little-endian unsigned 32-bit), sequence_id and offset: a
+    sequence is the ids of its pieces joined by offset."""
     pieces = stage(cut_pieces(docs, path, capacity), "pieces")
     sizes = pieces.groupBy("part", "length").agg(F.count("*").alias("rows"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -229,8 +229,8 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = 2048) -> DataFram
             length, rank = (batch.column(i).to_numpy() for i in (3, 5))
             at = np.searchsorted(starts, length << 44 | rank, "right") - 1
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(plan[at, 2] + rank - plan[at, 1]), pa.array(plan[at, 3])],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                                             ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     return (pieces.join(bases.drop("rows"), ["part", "length"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("base") + F.col("place")).alias("rank"))
+            .select("doc_id", "piece", "start", "length", "ids", (F.col("base") + F.col("place")).alias("rank"))
             .mapInArrow(run, PACKED))

@@ -25,8 +25,9 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into as few sequences of 2048 tokens as possible."""
-    return packing.pack_documents(documents(spark, root), vocabulary("word_bpe_49k.json"), 2048)
+    """All documents packed into as few sequences of 2048 tokens as possible, the ids as digests."""
+    packed = packing.pack_documents(documents(spark, root), vocabulary("word_bpe_49k.json"), 2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def assign_shards(spark: SparkSession, root: str) -> DataFrame:

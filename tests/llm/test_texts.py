@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from marquee.llm import bpe, fertility, maxent, neighbours, packing, sharding, url_filter
+from marquee.llm import bpe, fertility, maxent, neighbours, packing, queries, sharding, url_filter
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -39,7 +39,7 @@ def test_packing_places_every_piece_without_gaps(spark):
     sequences = {}
     for r in rows:
         ids = [*tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 0][r["start"]:r["start"] + r["length"]]
-        assert len(ids) == r["length"] and r["start"] == 256 * r["piece"] and r["ids_crc32"] == zlib.crc32(ids_bytes(ids))
+        assert len(ids) == r["length"] and r["start"] == 256 * r["piece"] and bytes(r["ids"]) == ids_bytes(ids)
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for places in sequences.values():
         end = 0
@@ -51,6 +51,12 @@ def test_packing_places_every_piece_without_gaps(spark):
     assert len(sequences) <= math.ceil(sum(r["length"] for r in rows) / 256) + 2
 
 
+def test_packing_query_gives_the_ids_as_checksums(spark, tmp_path):
+    spark.createDataFrame([(1, "Word, word.")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    ids = [*Tokenizer.from_file(vocabulary("word_bpe_49k.json")).encode("Word, word.", add_special_tokens=False).ids, 0]
+    assert [tuple(r) for r in queries.pack_documents(spark, str(tmp_path)).collect()] == [(1, 0, 0, len(ids), zlib.crc32(ids_bytes(ids)), 0, 0)]
+
+
 def test_word_ids_equal_the_public_tokenizer():
     words = packing.WordIds(vocabulary("word_bpe_49k.json"))
     texts = ["Word, WORD. word... it's A'S", "ÉCOLE, e\u0301a straße!!! ẞ", "İstanbul ΑΣ, 中文,abc ﬁ", "a<|startoftext|>b <|endoftext|>", ",,, x|y\t\r\nz", "", "  "]
