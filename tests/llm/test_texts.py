@@ -90,6 +90,40 @@ def test_quality_counts_and_verdicts(spark):
     assert got[5]["n_repeat_words"] == 80 and got[3]["n_words"] == 0
 
 
+# Invented for the test, as are the junk texts made from them.
+PROSE = {
+    "greek": "Το λιμάνι ήταν ήσυχο όταν γύρισαν οι πρώτες βάρκες, γεμάτες κιβώτια και βρεγμένα σχοινιά. Μια γυναίκα με κίτρινο παλτό μετρούσε δυνατά "
+             "τα ψάρια, ενώ ο αδελφός της έγραφε αριθμούς σε ένα μικρό τετράδιο. Πίσω τους οι γλάροι μάλωναν για τα αποφάγια και η μυρωδιά του καφέ "
+             "ερχόταν από μια ανοιχτή κουζίνα. Κανείς δεν βιαζόταν, γιατί η αγορά θα άνοιγε μετά τις επτά.",
+    "cyrillic": "В гавани было тихо, когда вернулись первые лодки, полные ящиков и мокрых верёвок. Женщина в жёлтом пальто громко считала рыбу, а её брат "
+                "записывал числа в маленькую тетрадь. За ними чайки спорили из-за остатков, и запах кофе шёл из открытой двери кухни. Никто не спешил, "
+                "потому что рынок открывался только после семи, а до прилива оставалось ещё два часа. Старик чинил сеть и рассказывал детям о далёких островах.",
+    "hebrew": "הנמל היה שקט כאשר חזרו הסירות הראשונות, מלאות בארגזים ובחבלים רטובים. אישה במעיל צהוב ספרה את הדגים בקול רם, ואחיה כתב מספרים במחברת קטנה. "
+              "מאחוריהם רבו השחפים על השאריות, וריח של קפה הגיע מדלת פתוחה של מטבח. איש לא מיהר, כי השוק נפתח רק אחרי שבע, ועד הגאות נשארו עוד שעתיים. "
+              "זקן אחד תיקן רשת וסיפר לילדים על איים רחוקים בים הגדול.",
+    "arabic": "كان الميناء هادئا عندما عادت القوارب الأولى محملة بالصناديق والحبال المبللة. كانت امرأة ترتدي معطفا أصفر تعد الأسماك بصوت عال، بينما كتب أخوها "
+              "الأرقام في دفتر صغير. وخلفهما تشاجرت النوارس على البقايا، وجاءت رائحة القهوة من باب مطبخ مفتوح. لم يكن أحد مستعجلا لأن السوق يفتح بعد السابعة، "
+              "وكان رجل عجوز يصلح شبكة ويحكي للأطفال عن جزر بعيدة في البحر الكبير.",
+    "devanagari": "जब पहली नावें लौटीं तब बंदरगाह शांत था और उनमें बक्से तथा गीली रस्सियाँ भरी थीं। पीले कोट वाली एक औरत ज़ोर से मछलियाँ गिन रही थी और उसका भाई छोटी "
+                  "कॉपी में संख्या लिख रहा था। उनके पीछे पक्षी बचे हुए खाने पर झगड़ रहे थे और खुली रसोई से कॉफ़ी की खुशबू आ रही थी। किसी को जल्दी नहीं थी क्योंकि बाज़ार सात बजे के बाद खुलता है।",
+}
+
+
+def test_quality_bands_of_other_scripts(spark):
+    rng, rows = random.Random(8), []
+    for script, prose in PROSE.items():
+        letters = [c for c in prose if c.isalpha()][:4]
+        few = " ".join("".join(rng.choices(letters, k=6)) for _ in range(90))
+        signs = " ".join("".join(chr(rng.randrange(0x2500, 0x2600)) for _ in range(6)) for _ in range(90))
+        garbled = " ".join(w + "".join(chr(rng.randrange(0x12000, 0x12300)) for _ in range(len(w) // 2)) for w in prose.split())
+        rows += [(f"{script} {kind}", text) for kind, text in (("prose", prose), ("few letters", few), ("signs", signs), ("garbled", garbled))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {rows[r["doc_id"]][0]: r for r in fertility.score_quality(docs, vocabulary("piece_bpe_32k.model")).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {name for name, r in got.items() if r["kept"]} == {f"{script} prose" for script in PROSE}
+    assert all(got[f"{script} prose"]["script"] == script for script in PROSE)
+
+
 def test_repeated_words_equal_a_plain_count():
     rng = random.Random(4)
     for _ in range(200):
