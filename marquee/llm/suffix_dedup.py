@@ -29,10 +29,11 @@ BLOCK_BYTES = 1 << 20
 LIST_ROWS = 2048
 
 
-def suffix_order(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def suffix_order(pieces: list[bytes], length: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Sorted starts of all suffixes of all pieces, in the pieces joined with a byte after each, and where each start's piece ends.
 
-    A suffix reaches to the end of its piece; equal suffixes keep the order of their pieces."""
+    A suffix reaches to the end of its piece; equal suffixes keep the order of their pieces. With
+    ``length`` only that many first bytes need to be in order, so no more of a suffix is copied."""
     joined = b"\0".join(pieces) + b"\0"
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     stops = (np.cumsum(sizes + 1) - 1).astype(np.int32)
@@ -49,7 +50,8 @@ def suffix_order(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts = starts[np.argsort(pairs, kind="stable")]
     direct = [starts[:0]]
     for part in np.split(starts, np.cumsum(np.bincount(pairs))[np.unique(pairs)][:-1]) if len(starts) else []:
-        suffixes = [joined[a:b] for a, b in zip(part.tolist(), ends[part].tolist())]
+        stop = ends[part] if length is None else np.minimum(ends[part], part + length)
+        suffixes = [joined[a:b] for a, b in zip(part.tolist(), stop.tolist())]
         direct.append(part[sorted(range(len(suffixes)), key=suffixes.__getitem__)] if len(part) > 1 else part)
     direct = np.concatenate(direct)
     bounds = np.searchsorted(letters[direct], np.arange(258))
@@ -78,7 +80,7 @@ def suffix_order(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_starts(pieces: list[bytes], length: int) -> np.ndarray:
     """Starts in the joined pieces of all strings of ``length`` bytes that start at two places or more."""
-    order, ends = suffix_order(pieces)
+    order, ends = suffix_order(pieces, length)
     order = order[ends[order] - order >= length]
     joined = b"\0".join(pieces) + bytes(8)
     words = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -68,6 +69,16 @@ def test_suffix_order_equals_sorted_suffixes():
         assert order.tolist() == [i for _, i in sorted((joined[i:ends[i]], i) for i in range(len(joined)) if i != ends[i])]
 
 
+def test_a_long_text_of_one_repeated_line_is_sorted_in_bounded_memory():
+    line = "".join(random.Random(3).choices("abcdefghij ", k=99)).encode() + b"\n"
+    text = line * 10486
+    tracemalloc.start()
+    starts = suffix_dedup.repeated_starts([text], 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert starts.tolist() == list(range(len(text) - 399)) and peak < 400 << 20
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     parts = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
