@@ -25,8 +25,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the 400-byte strings that documents share from their texts."""
-    return suffix_dedup.clean_texts(docs, 400).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove the passages of over 50 words that documents share from their texts."""
+    # 51 words and the spaces between them take 101 bytes at least.
+    return suffix_dedup.clean_texts(docs, 101, words=51).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -173,8 +173,8 @@ def sort_pieces(pieces: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "found binary, spans array<struct<a:long,b:long>>"))
 
 
-def cut_bytes(rows: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Remove the intervals in ``repeats`` (id, mark, spans) from the texts: id, mark, removed, spans, cut_sha256, kept."""
+def cut_bytes(rows: DataFrame, repeats: DataFrame, words: int = 0) -> DataFrame:
+    """Remove the intervals in ``repeats`` (id, mark, spans) with ``words`` words or more from the texts: id, mark, removed, spans, cut_sha256, kept."""
     touched = cell_filter(repeats.select(F.xxhash64("id", "mark")))
 
     def cut(batches):
@@ -187,6 +187,7 @@ def cut_bytes(rows: DataFrame, repeats: DataFrame) -> DataFrame:
                         merged[-1][1] = max(b, merged[-1][1])
                     else:
                         merged.append([a, b])
+                merged = [(a, b) for a, b in merged if not words or len(text[a:b].split()) >= words]
                 kept = b"".join(text[a:b] for a, b in zip([0, *(b for _, b in merged)], [*(a for a, _ in merged), len(text)]))
                 out.append((sum(b - a for a, b in merged), [{"a": a, "b": b} for a, b in merged], hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
             removed, spans, digests, kept = zip(*out) if out else [()] * 4
@@ -199,10 +200,11 @@ def cut_bytes(rows: DataFrame, repeats: DataFrame) -> DataFrame:
             .mapInArrow(cut, "id long, mark long, removed long, spans array<struct<a:long,b:long>>, cut_sha256 string, kept string"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False, words: int = 0) -> DataFrame:
     """Remove every byte of ``docs`` (doc_id, text) in a string of ``length`` bytes that also starts anywhere else.
 
-    Texts are judged as UTF-8 on the input, not on what is left. Returns doc_id, n_bytes, n_removed,
+    With ``words``, intervals of fewer words stay; a word cut by the interval's edge counts. Texts are
+    judged as UTF-8 on the input, not on what is left. Returns doc_id, n_bytes, n_removed,
     spans (removed intervals of bytes) and kept_sha256; with ``texts`` also mark, which tells rows
     of one id apart (see ``keyed``), and kept, the remaining text (null: all of it) without
     characters that were cut in two. A null text is empty. Repeated rows are copies of each other, so both lose what they share. Other
@@ -214,10 +216,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False) -> D
             own = [t.encode() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), batch.column("mark"), pa.array([xxhash.xxh3_128_digest(t) for t in own], pa.binary()),
-                pa.array(list(map(len, own)), pa.int64()), pa.array([hashlib.sha256(t).hexdigest() for t in own], pa.string())],
-                ["id", "mark", "digest", "n_bytes", "whole_sha256"])
+                pa.array(list(map(len, own)), pa.int64()), pa.array([hashlib.sha256(t).hexdigest() for t in own], pa.string()),
+                pa.array([len(t) >= length and (not words or len(t.split()) >= words) for t in own], pa.bool_())],
+                ["id", "mark", "digest", "n_bytes", "whole_sha256", "long_enough"])
 
-    measured = stage(rows.mapInArrow(measure, "id long, mark long, digest binary, n_bytes long, whole_sha256 string"), "measured")
+    measured = stage(rows.mapInArrow(measure, "id long, mark long, digest binary, n_bytes long, whole_sha256 string, long_enough boolean"), "measured")
     # Equal texts are searched once; all their strings are repeats by themselves.
     classes = measured.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("id", "mark")).alias("first"))
     searched = cell_filter(classes.select(F.xxhash64("first.id", "first.mark")))
@@ -226,9 +229,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False) -> D
     repeats = stage(pieces.drop("piece", "low").join(spans, F.col("digest") == F.col("found"))
                     .select("id", "mark", F.explode(F.transform("spans", lambda s: F.struct((s["a"] + F.col("start")).alias("a"), (s["b"] + F.col("start")).alias("b")))).alias("span"))
                     .groupBy("id", "mark").agg(F.collect_list("span").alias("spans")), "repeats")
-    cut = cut_bytes(rows, repeats)
+    cut = cut_bytes(rows, repeats, words)
     cut = stage(cut if texts else cut.drop("kept"), "cut")
-    whole = F.expr(f"copies > 1 and n_bytes >= {length}")
+    whole = F.expr("copies > 1 and long_enough")
     joined = measured.join(classes.select("digest", "copies"), "digest").join(cut, ["id", "mark"], "left")
     return joined.select(
         F.when(F.col("id") != LOWEST_ID, F.col("id")).alias("doc_id"), "n_bytes",
@@ -239,9 +242,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, texts: bool = False) -> D
         *(["mark", F.when(whole, F.lit("")).otherwise(F.col("kept")).alias("kept")] if texts else []))
 
 
-def clean_texts(docs: DataFrame, length: int = 400) -> DataFrame:
+def clean_texts(docs: DataFrame, length: int = 400, words: int = 0) -> DataFrame:
     """``docs`` with all columns and rows, repeats removed from the text; see ``remove_repeats``."""
-    cut = remove_repeats(docs, length, texts=True).where("kept is not null").select(
+    cut = remove_repeats(docs, length, texts=True, words=words).where("kept is not null").select(
         F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("cut_id"), F.col("mark").alias("cut_mark"), F.col("kept").alias("cut_text")).distinct()
     own = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own")
     rows = docs.select(own, F.coalesce("doc_id", F.lit(LOWEST_ID)).alias("own_id"), text_mark().alias("own_mark"))
