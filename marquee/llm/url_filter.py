@@ -23,11 +23,14 @@ VERDICTS = "page_id long, host string, path string, rule string, verdict string"
 
 @dataclass(frozen=True)
 class Rule:
-    """``name`` is reported (None: not), the longest matching named rule wins over the others."""
+    """``name`` is reported (None: not), the longest matching named rule wins over the others.
+
+    With ``host`` the pattern is for the host alone, see ``host_words``."""
 
     pattern: str
     verdict: str
     name: str | None = None
+    host: bool = False
 
 
 def site_rule(host: str, path: str, verdict: str) -> Rule:
@@ -35,8 +38,25 @@ def site_rule(host: str, path: str, verdict: str) -> Rule:
     return Rule(f"*.{host}{path}**", verdict, host + path)
 
 
-# Sites that no training corpus wants, by words in the host name.
-UNWANTED = tuple(Rule(f"*{word}*/**", "block") for word in ("adult", "casino", "porn", "xxx", "viagra", "betting"))
+# Hosts that no training corpus wants. A dot stands for any end of a word, so ``*.bet.*`` is in free-bet.com but not in alphabet.com.
+UNWANTED_HOSTS = {
+    "gambling": "*casino* *betting* *gambling* *sportsbook* *sportsbet* *bookmaker* *roulette* *jackpot* *blackjack* *baccarat* *slotmachine* "
+                "*.bet.* *.bets.* *.bookie.* *.bookies.* *.gamble* *.poker* *.slot.* *.slots.* *.wager* *.lotto.* *.bingo.*",
+    "pharmacy": "*viagra* *levitra* *kamagra* *tramadol* *phentermine* *onlinepharm* *canadianpharm* *cheapmeds* *cheappills* "
+                "*.cialis.* *.xanax.* *.valium.* *.pill.* *.pills.* *.meds.* *.rx.* *.steroids.* *.online.pharmacy.* *.cheap.pharmacy.* *.canadian.pharmacy.*",
+    "adult": "*adult* *porn* *xxx* *hentai* *xvideo* *camgirl* *sexcam* *sexchat* *callgirl* *erotic* *fetish* "
+             "*.sex.* *.sexy.* *.nude.* *.nudes.* *.milf.* *.escorts.* *.nsfw.* *.hookup.* *.hookups.*",
+    "advertising": "*doubleclick* *googlesyndication* *popunder* *clicktrack* *taboola* *outbrain* "
+                   "*.ads.* *.adserv* *.adtrack* *.adclick* *.adnetwork* *.adsystem* *.adtech.* *.advert.* *.adverts.* *.banners.* *.popup.* *.popups.* *.affiliate.* *.affiliates.*",
+    "spam": "*linkfarm* *backlink* *clickbait* *paydayloan* *getrich* *makemoney* *replicawatch* *freemoney* "
+            "*.spam.* *.spammer* *.link.farm.* *.payday.* *.get.rich.* *.make.money.* *.free.money.* *.replica.watches.* *.warez.* *.keygen* *.doorway.*",
+}
+UNWANTED = tuple(Rule(pattern, "block", host=True) for patterns in UNWANTED_HOSTS.values() for pattern in patterns.split())
+
+
+def host_words(host: str) -> str:
+    """The words of a host with a dot before, between and after them."""
+    return f".{host.replace('-', '.').replace(':', '.')}."
 
 
 def canonical(url: str | None) -> tuple[str, str]:
@@ -117,18 +137,21 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     rows are judged alike; other columns are ignored."""
 
     def run(batches):
-        machine = automaton(rules)
-        length = np.array([len(r.name) if r.name else 0 for r in rules])
+        own = tuple(r for r in rules if not r.host) or (Rule("/", "allow"),)  # matches nothing, as texts start with a dot
+        machine, sites = automaton(own), automaton(tuple(r for r in rules if r.host))
+        length = np.array([len(r.name) if r.name else 0 for r in own])
         for batch in slices(batches, 1 << 20):
             parts = [canonical(u) for u in batch.column(1).to_pylist()]
             found = machine.matches([f".{host}{path}" for host, path in parts])
             best = (found * length).argmax(1)
             named = (found * length).max(1) > 0
-            blocked = (found & (length == 0)).any(1)
+            hosts = list({h for h, _ in parts})
+            unwanted = dict(zip(hosts, sites.matches([host_words(h) for h in hosts]).any(1).tolist())) if sites.rules else {}
+            blocked = (found & (length == 0)).any(1) | np.array([unwanted.get(h, False) for h, _ in parts], np.bool_)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([h for h, _ in parts], pa.string()), pa.array([p for _, p in parts], pa.string()),
-                pa.array([rules[b].name if n else None for b, n in zip(best, named)], pa.string()),
-                pa.array([rules[b].verdict if n else "block" if x else "allow" for b, n, x in zip(best, named, blocked)], pa.string())],
+                pa.array([own[b].name if n else None for b, n in zip(best, named)], pa.string()),
+                pa.array([own[b].verdict if n else "block" if x else "allow" for b, n, x in zip(best, named, blocked)], pa.string())],
                 ["page_id", "host", "path", "rule", "verdict"])
 
     return pages.select("page_id", "url").mapInArrow(run, VERDICTS)

@@ -163,6 +163,15 @@ def test_site_rules(spark):
                    ("x.net", "/a.org/es/", None, "allow"), ("casino-win.net", "/", None, "block"), ("", "", None, "allow"), ("", "", None, "allow"), ("org", "", None, "allow")]
 
 
+def test_unwanted_hosts(spark):
+    blocked = ["http://casino-win.net", "http://casino-win.net?x=1", "https://www.free-bets.com/a/b", "http://cheap-pills.org/", "http://ads.example.com:80/x",
+               "http://spam-farm.net#top", "http://site.xxx", "http://my.poker-room.de/"]
+    allowed = ["http://alphabet.com/", "http://downloads.example.com/", "http://roadservice.com", "http://specialist.org/bets/ads", "http://sussex.ac.uk/?casino", "http://spills.net/"]
+    rows = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    got = [r["verdict"] for r in url_filter.judge_urls(rows, url_filter.UNWANTED).orderBy("page_id").collect()]
+    assert got == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = [v.tolist() for v in rng.standard_normal((600, 16))]
