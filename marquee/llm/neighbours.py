@@ -4,7 +4,8 @@ Vectors are scaled to length one and projected on a few random normal directions
 projections fall in is the bucket. A neighbour at a given distance has normally distributed
 projections around the query's own, which gives the chance that it lies in any other bucket. Each
 query visits buckets from the likeliest on until the chances add up to the wanted success, in
-every table. All candidates are ranked by their exact cosine on the original vectors.
+every table. All candidates are ranked by their exact cosine on the original vectors. A query that
+finds too few that way, like an outlier's, visits all buckets.
 """
 
 from __future__ import annotations
@@ -117,9 +118,11 @@ def search(index: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
     ``success`` is the estimated chance that one table finds a neighbour ``distance`` away (of
     vectors of length one). A row is never its own neighbour. Vectors that are null, zero or hold
     null or non-finite components take no part, and vectors of other lengths aren't compared.
-    Rows with equal ids count once for each id; other columns are ignored."""
-    rows = packed(placed(usable(index, key, vector), tables, projections, width, None, distance), F.pmod(F.xxhash64("id"), F.lit(SALTS)), "row")
-    visits = packed(placed(usable(queries, key, vector), tables, projections, width, success, distance), F.lit(0), "query")
+    Rows with equal ids count once for each id; other columns are ignored. Only a query with fewer
+    than ``count`` candidates in the whole index gets fewer rows."""
+    salt, wanted = F.pmod(F.xxhash64("id"), F.lit(SALTS)), usable(queries, key, vector)
+    rows = stage(packed(placed(usable(index, key, vector), tables, projections, width, None, distance), salt, "row"), "index")
+    visits = stage(packed(placed(wanted, tables, projections, width, success, distance), F.lit(0), "query"), "visits")
 
     def rank(batches):
         for batch in batches:
@@ -130,8 +133,21 @@ def search(index: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], k) for i, k in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                                              ["query_id", "vec_id", "score"])
 
-    found = (stage(rows, "index").join(stage(visits, "visits"), "bucket").select("row_ids", "row_vectors", "query_ids", "query_vectors")
-             .mapInArrow(rank, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score"))
+
+    def compare(visits: DataFrame) -> DataFrame:
+        return (rows.join(visits, "bucket").select("row_ids", "row_vectors", "query_ids", "query_vectors")
+                .mapInArrow(rank, "query_id long, vec_id long, score double"))
+
+    def top(found: DataFrame) -> DataFrame:
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score"))
+
+    found = stage(top(compare(visits)), "nearest")
+    lacking = wanted.join(found.where(F.col("rank") == count).select(F.col("query_id").alias("id")), "id", "left_anti")
+    # The buckets of the first table hold every vector once.
+    cells = (len(CELLS) + 1) ** projections
+    buckets = rows.select("bucket").distinct().where(F.expr(f"bucket div {cells} % {tables} = 0")).withColumn("size", F.expr(f"bucket div {cells * tables}"))
+    blocks = packed(lacking.select(F.size("vector").cast("long").alias("bucket"), "id", "vector"), salt, "query").withColumnRenamed("bucket", "size")
+    everywhere = stage(blocks.join(buckets, "size").select("bucket", "query_ids", "query_vectors"), "visits")
+    return top(found.select("query_id", "vec_id", "score").union(compare(everywhere)))

@@ -172,6 +172,21 @@ def test_unwanted_hosts(spark):
     assert got == ["block"] * len(blocked) + ["allow"] * len(allowed)
 
 
+def test_neighbours_without_enough_rows_in_their_buckets(spark):
+    rng = np.random.default_rng(10)
+    few = [np.eye(8)[0], -np.eye(8)[0], np.eye(8)[1], -np.eye(8)[1]]
+    cluster = [np.eye(16)[0] + 0.001 * rng.standard_normal(16) for _ in range(300)] + [-np.eye(16)[0]]
+    for vectors, queries in ((few, range(4)), (cluster, [300])):
+        x = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+        index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        rows = neighbours.search(index, index.where(index.vec_id.isin(list(queries)))).collect()
+        for q in queries:
+            near = x @ x[q]
+            near[q] = -2
+            want = np.lexsort((np.arange(len(x)), -near))[:min(5, len(x) - 1)].tolist()
+            assert [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == q] == want
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = [v.tolist() for v in rng.standard_normal((600, 16))]
