@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fertility, maxent, neighbours, packing, sharding, simhash, suffix_dedup, url_filter, window_dedup
+from marquee.llm import bpe, fertility, maxent, neighbours, packing, periodic_runs, sharding, simhash, suffix_dedup, url_filter, window_dedup
 from marquee.llm.texts import table
 
 SITE_RULES = (url_filter.site_rule("org", "/", "allow"), url_filter.site_rule("example.org", "/es/", "block"),
@@ -75,3 +75,17 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under a language model trained on nine tenths of them."""
     return maxent.score_documents(documents(spark, root))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of 12 words or more in every text of ``docs``: their number, the longest one, and digests."""
+    found = periodic_runs.collapse_runs(docs, 12)
+    # By length first, then the earliest start, then the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period, r.start, r.period))).alias("longest")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest,
+                         F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", F.col("longest.start").alias("start"), F.col("longest.length").alias("length"),
+                    F.col("longest.period").alias("period"), F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
