@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fertility, maxent, neighbours, packing, periodic_runs, sharding, simhash, suffix_dedup, url_filter, window_dedup
+from marquee.llm import (bpe, fertility, line_labels, maxent, neighbours, packing, periodic_runs, sharding, simhash, suffix_dedup,
+                         url_filter, window_dedup)
 from marquee.llm.texts import table
 
 SITE_RULES = (url_filter.site_rule("org", "/", "allow"), url_filter.site_rule("example.org", "/es/", "block"),
@@ -89,3 +90,12 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_runs", F.col("longest.start").alias("start"), F.col("longest.length").alias("length"),
                     F.col("longest.period").alias("period"), F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
                     "runs_sha256", "collapsed_sha256"))
+
+
+def score_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by the labels of its lines, learnt from four fifths of the labelled documents."""
+    docs, held_out = documents(spark, root), F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+    labels = table(spark, root, "labels", ["doc_id", "quality"]).where(~held_out)
+    model = line_labels.fit(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
+    return (line_labels.score_documents(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_lines", "n_bad_lines"))
