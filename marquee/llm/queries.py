@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (bpe, fertility, line_labels, maxent, neighbours, packing, periodic_runs, sharding, simhash, suffix_dedup,
-                         url_filter, window_dedup)
+from marquee.llm import (bpe, fertility, filter_audit, line_labels, maxent, neighbours, packing, periodic_runs, sharding, simhash,
+                         suffix_dedup, url_filter, window_dedup)
 from marquee.llm.texts import table
+from marquee.sources.tables import table_path
+from marquee.sources.warehouse import output_root
+from marquee.streaming.ingest import file_stream
 
 SITE_RULES = (url_filter.site_rule("org", "/", "allow"), url_filter.site_rule("example.org", "/es/", "block"),
               url_filter.site_rule("example.org", "/en/1", "block"), url_filter.site_rule("com", "/fr/", "allow"),
@@ -99,3 +103,15 @@ def score_lines(spark: SparkSession, root: str) -> DataFrame:
     model = line_labels.fit(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
     return (line_labels.score_documents(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_lines", "n_bad_lines"))
+
+
+def audit_filters(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """What five filters remove from each source in every order, counted over all documents as a stream."""
+    path = table_path(root, "documents")
+    docs = file_stream(spark, path, files_per_batch).select("doc_id", "text", F.col("source").alias("part"))
+    labels = table(spark, root, "labels", ["doc_id", "quality", "toxic"])
+    # The number of rows comes from the files' footers.
+    shelves = spark.read.parquet(path).count() // 256 + 1
+    counts = filter_audit.count_masks(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")),
+                                      f"{output_root(spark)}/llm/filter-audit-{uuid.uuid4().hex}", shelves)
+    return filter_audit.audit_orders(counts)
