@@ -1,71 +1,35 @@
-"""Membership tests of referenced ids against a dimension, sized at run time.
+"""Membership tests of the ids a record references against the dimension tables.
 
-Validating a record needs to know whether its venue, genre and artist ids exist.
-Joining every record back to its lookups would shuffle the wide record rows,
-so the check is turned around: the *distinct* referenced ids are compared with
-the dimension (a narrow, partially aggregated shuffle), which yields the set of
-unknown ids.  When that set is small -- checked by counting it -- it becomes a
-literal array and each record is tested in place with no shuffle at all.
-Beyond the limit the test falls back to a join on the record key.
+A record names a venue and lists of genres and artists.  All its references go into one narrow table
+of ``(record key, kind, id)``, which is compared with the ids of all dimensions in one join; only the
+keys of records with an unknown id come back.  A hot venue is joined like any other skewed key, and the
+wide record rows meet nothing but those few keys.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest unknown-id set inlined into the plan as a literal.
-INLINE_LIMIT = 10_000
 
+def _named(kind: str, ids: Column) -> Column:
+    """The ids as an array of ``(kind, id)``."""
+    return F.transform(F.coalesce(ids, F.array().cast("array<bigint>")),
+                       lambda x: F.struct(F.lit(kind).alias("kind"), x.cast("bigint").alias("id")))
 
-@dataclass
-class UnknownIds:
-    """Ids referenced by records but absent from a dimension."""
-    inline: list | None          # the ids, when few enough to inline
-    table: DataFrame | None      # otherwise a one-column DataFrame ``id``
 
-    def scalar_test(self, c: Column) -> Column | None:
-        """TRUE when the scalar column names an unknown id (None: use ``table``)."""
-        if self.inline is None:
-            return None
-        if not self.inline:
-            return F.lit(False)
-        return c.isin(*self.inline)
+def flag_unknown(records: DataFrame, key: list[str], references: dict[str, tuple[Column, DataFrame]]) -> DataFrame:
+    """Add a boolean column ``unknown_<kind>`` for each kind of reference.
 
-    def array_test(self, c: Column) -> Column | None:
-        """TRUE when the list holds an unknown id or a NULL (None: use ``table``)."""
-        if self.inline is None:
-            return None
-        has_null = F.exists(c, lambda x: x.isNull())
-        if not self.inline:
-            return has_null
-        return has_null | F.exists(c, lambda x: x.isin(*self.inline))
-
-
-def unknown_ids(referenced: DataFrame, dimension_ids: DataFrame, limit: int = INLINE_LIMIT) -> UnknownIds:
-    """``referenced`` and ``dimension_ids`` each have one column ``id``."""
-    unknown = (referenced.where(F.col("id").isNotNull()).distinct()
-               .join(dimension_ids.where(F.col("id").isNotNull()), "id", "left_anti"))
-    probe = unknown.limit(limit + 1).collect()
-    if len(probe) <= limit:
-        return UnknownIds(inline=sorted(r["id"] for r in probe), table=None)
-    return UnknownIds(inline=None, table=unknown)
-
-
-def flag_by_join(records: DataFrame, key: list[str], ids: Column, unknown: DataFrame, flag: str,
-                 is_array: bool) -> DataFrame:
-    """Fallback for large unknown sets: add boolean ``flag`` by joining on the record key."""
-    if is_array:
-        pairs = records.select(*key, F.explode(ids).alias("id"))
-        nulls = records.where(F.exists(ids, lambda x: x.isNull())).select(*key)
-    else:
-        pairs = records.select(*key, ids.alias("id"))
-        nulls = None
-    bad = pairs.join(unknown, "id", "left_semi").select(*key)
-    if nulls is not None:
-        bad = bad.unionByName(nulls)
-    bad = bad.distinct().withColumn(flag, F.lit(True))
-    return (records.join(bad, key, "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    ``references`` maps a kind to the record's ids (an array; a NULL array has none, a NULL element is
+    unknown) and a one-column DataFrame of known ids.  ``key`` tells the records apart."""
+    named = F.concat(*[_named(kind, ids) for kind, (ids, _) in references.items()])
+    known = reduce(DataFrame.unionByName, [
+        dimension.toDF("id").select(F.lit(kind).alias("kind"), F.col("id").cast("bigint").alias("id"))
+        for kind, (_, dimension) in references.items()])
+    missing = (records.select(*key, F.explode(named).alias("_ref")).select(*key, "_ref.kind", "_ref.id")
+               .join(known, ["kind", "id"], "left_anti")
+               .groupBy(*key).agg(*[F.bool_or(F.col("kind") == kind).alias(f"unknown_{kind}") for kind in references]))
+    return records.join(missing, key, "left").fillna(False, [f"unknown_{kind}" for kind in references])

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
 from marquee.operators import ids as I
-from marquee.operators.conform import conform_records
-from marquee.operators.lookups import UnknownIds, flag_by_join, unknown_ids
+from marquee.operators.conform import SCRAPER, conform_records
+from marquee.operators.lookups import flag_unknown
 from marquee.operators.validate import constraint_codes
 from marquee.sources.bronze import scrape_records
 
@@ -44,58 +44,41 @@ UPSERT_COLUMNS = ["event_name", "start_time", "end_time", "genres_concat", "pric
 RECORD_KEY = ["source_id", "position"]
 
 
-def stage_scrape_records(runs: DataFrame, max_overnight_hours: int = 0) -> DataFrame:
-    """Parse and conform every element of every run once: typed fields, ``uid``,
+def stage_records(records: DataFrame, max_overnight_hours: int = 0, source_type: str = SCRAPER) -> DataFrame:
+    """Conform records (``source_id, position, record, is_object``): typed fields, ``uid`` and
     ``constraint_violations`` (column and CHECK rules) -- ready to be materialized."""
-    conformed = conform_records(scrape_records(runs))
-    return (conformed
+    return (conform_records(records, source_type)
             .withColumn("uid", F.when(F.col("venue_id").isNotNull() & F.col("event_date").isNotNull(),
                                       C.event_uid(F.col("venue_id"), F.col("event_date"), F.col("start_time"))))
             .withColumn("constraint_violations", constraint_codes(max_overnight_hours)))
 
 
-def _id_column(df: DataFrame, col: str, cast: str = "bigint") -> DataFrame:
-    return df.select(F.col(col).cast(cast).alias("id"))
+def stage_scrape_records(runs: DataFrame, max_overnight_hours: int = 0) -> DataFrame:
+    """Parse and conform every element of every run once."""
+    return stage_records(scrape_records(runs), max_overnight_hours)
 
 
 def validate_staged(staged: DataFrame, venues: DataFrame, genres: DataFrame, artists: DataFrame) -> DataFrame:
     """Add ``violations``: the constraint codes followed by reference checks (venue exists,
     genre and artist lists are lists of known, unrepeated ids)."""
-    objects = staged.where("is_object")
-    venue_unknown = unknown_ids(_id_column(objects, "venue_id"), _id_column(venues, "venue_id"))
-    genre_unknown = unknown_ids(objects.select(F.explode("genre_ids").alias("id")), _id_column(genres, "genre_id"))
-    artist_unknown = unknown_ids(objects.select(F.explode("artist_ids").alias("id")),
-                                 _id_column(artists, "artist_id"))
-
-    df = staged
-
-    def test(u: UnknownIds, c: Column, flag: str, is_array: bool) -> Column:
-        nonlocal df
-        inline = u.array_test(c) if is_array else u.scalar_test(c)
-        if inline is not None:
-            return F.coalesce(inline, F.lit(False))
-        df = flag_by_join(df, RECORD_KEY, c, u.table, flag, is_array)
-        return F.col(flag)
-
-    unknown_venue = test(venue_unknown, F.col("venue_id"), "_unknown_venue", False)
-    unknown_genre = test(genre_unknown, F.coalesce(F.col("genre_ids"), F.array().cast("array<bigint>")),
-                         "_unknown_genre", True)
-    unknown_artist = test(artist_unknown, F.coalesce(F.col("artist_ids"), F.array().cast("array<bigint>")),
-                          "_unknown_artist", True)
+    venue = F.when(F.col("venue_id").isNotNull(), F.array("venue_id"))
+    checked = flag_unknown(staged, RECORD_KEY, {"venue": (venue, venues.select("venue_id")),
+                                                "genre": (F.col("genre_ids"), genres.select("genre_id")),
+                                                "artist": (F.col("artist_ids"), artists.select("artist_id"))})
 
     def repeated(c: str) -> Column:
         return F.coalesce(F.size(F.array_distinct(F.col(c))) < F.size(F.col(c)), F.lit(False))
 
     refs = C.reasons(
-        (F.col("venue_id").isNotNull() & unknown_venue, "unknown_venue"),
+        (F.col("unknown_venue"), "unknown_venue"),
         (~F.col("lists_ok"), "bad_id_list"),
         (repeated("genre_ids"), "repeated_genre"),
-        (unknown_genre, "unknown_genre"),
+        (F.col("unknown_genre"), "unknown_genre"),
         (repeated("artist_ids"), "repeated_artist"),
-        (unknown_artist, "unknown_artist"))
+        (F.col("unknown_artist"), "unknown_artist"))
     violations = F.when(~F.col("is_object"), F.col("constraint_violations")).otherwise(
         F.concat(F.col("constraint_violations"), refs))
-    return df.withColumn("violations", violations).drop("_unknown_venue", "_unknown_genre", "_unknown_artist")
+    return checked.withColumn("violations", violations).drop("unknown_venue", "unknown_genre", "unknown_artist")
 
 
 @dataclass
