@@ -95,16 +95,24 @@ def identity(df: DataFrame) -> DataFrame:
     return df
 
 
+def number_new(seen: DataFrame, listings: DataFrame, base_id: int) -> DataFrame:
+    """Ids for the uids of ``seen`` (``uid, first_seen``) that ``listings`` lacks, in order of first sight."""
+    fresh = seen.select("uid", "first_seen").join(listings.select("uid"), "uid", "left_anti")
+    return I.assign_ids(fresh, [F.col("first_seen")], base_id, id_col="_new_id").select("uid", "_new_id")
+
+
 def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: int,
                   materialize: Callable[[DataFrame], DataFrame] = identity,
-                  order_cols: tuple[str, ...] = ("source_id", "position")) -> tuple[DataFrame, DataFrame]:
+                  order_cols: tuple[str, ...] = ("source_id", "position"),
+                  new_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert valid records (with ``uid``) into ``listings``.
 
     Records apply in ``order_cols`` order.  Records that carry ``genres_concat`` (form posts) set it; scraped records clear it.
 
     Returns (new listing store, per-uid summary with ``event_id``, ``is_new`` and the last
     non-empty genre and artist lists).  ``materialize`` stores the merged rows once so that
-    both results (and the bridges built from the summary) reuse them.
+    both results (and the bridges built from the summary) reuse them.  New uids are numbered above
+    ``base_id`` unless ``new_ids`` (see ``number_new``) holds their ids already.
     """
     order = F.struct(*order_cols)
     has_text = "genres_concat" in valid.columns
@@ -128,8 +136,7 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
 
     existing = listings.select(*[F.col(c).alias(f"o_{c}") if c != "uid" else F.col(c) for c in LISTING_COLUMNS])
     # Only the new keys are numbered, in a narrow table.
-    fresh = per_uid.select("uid", "first_seen").join(listings.select("uid"), "uid", "left_anti")
-    new_ids = I.assign_ids(fresh, [F.col("first_seen")], base_id, id_col="_new_id").select("uid", "_new_id")
+    new_ids = number_new(per_uid, listings, base_id) if new_ids is None else new_ids
     joined = existing.join(per_uid, "uid", "full_outer").join(new_ids, "uid", "left")
     is_new = F.col("o_event_id").isNull()
     rows = materialize(joined)

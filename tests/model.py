@@ -163,15 +163,11 @@ def records(root):
             yield run["id"], pos, (parse_record(el) if isinstance(el, dict) else None)
 
 
-def ingest(root, now):
-    """Sequential ingest: returns (store by uid, genre bridge set, artist bridge dict, counts by run)."""
+def valid_records(root):
+    """(run id, position, record, uid) of every record that the ingest accepts, in order."""
     venues = {r["venue_id"] for r in rows(root, "venues")}
     genres = {r["genre_id"] for r in rows(root, "genres")}
     artists = {r["artist_id"] for r in rows(root, "artists")}
-    store = {r["uid"]: dict(r) for r in rows(root, "listings")}
-    next_id = max((r["event_id"] for r in store.values()), default=0) + 1
-    genre_lists, artist_lists = {}, {}
-    counts = {}
     for run_id, pos, rec in records(root):
         if rec is None:
             continue
@@ -186,9 +182,20 @@ def ingest(root, now):
                 bad.append("repeated")
             if any(i is None or i not in known for i in ids):
                 bad.append("unknown")
-        if bad:
+        if not bad:
+            yield run_id, pos, rec, uid_of(rec)
+
+
+def ingest(root, now, without=()):
+    """Sequential ingest, leaving out the runs ``without``: returns (store by uid, genre bridge set,
+    artist bridge dict, counts by run)."""
+    store = {r["uid"]: dict(r) for r in rows(root, "listings")}
+    next_id = max((r["event_id"] for r in store.values()), default=0) + 1
+    genre_lists, artist_lists = {}, {}
+    counts = {}
+    for run_id, _, rec, uid in valid_records(root):
+        if run_id in without:
             continue
-        uid = uid_of(rec)
         c = counts.setdefault(run_id, [0, 0])
         c[0] += 1
         if uid in store:
