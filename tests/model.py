@@ -11,6 +11,7 @@ import json
 import os
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 AGES = {"all_ages", "18+", "21+", "25+"}
@@ -230,3 +231,8 @@ def ingest(root, now, without=()):
         for i, a in enumerate(ids):
             lineup[(store[u]["event_id"], a)] = (i + 1, i == 0)
     return store, bridge, lineup, counts
+
+
+def table(rows, schema):
+    """An Arrow table of ``rows``, absent members as nulls."""
+    return pa.Table.from_pylist([{name: row.get(name) for name in schema.names} for row in rows], schema)
