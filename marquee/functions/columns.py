@@ -11,6 +11,8 @@ of every member, which the conversion rules need: an absent member
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -145,3 +147,19 @@ def php_empty(s: Column) -> Column:
 def reasons(*checks: tuple[Column, str]) -> Column:
     """ARRAY<STRING> of the codes whose condition holds, in the given order."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in checks]))
+
+
+def _accents() -> tuple[str, str]:
+    """Letters with accents and, in the same order, the plain ones; combining marks follow, without a partner."""
+    parts = {chr(c): unicodedata.normalize("NFD", chr(c)) for c in range(0xC0, 0x2000)}
+    plain = {c: p[0] for c, p in parts.items() if len(p) > 1 and all(map(unicodedata.combining, p[1:]))}
+    marks = [c for c, p in parts.items() if unicodedata.combining(p[0])]
+    return "".join([*plain, *marks]), "".join(plain.values())
+
+
+ACCENTED, UNACCENTED = _accents()
+
+
+def name_key(s: Column) -> Column:
+    """A name without case, accents and outer spaces, for telling whether two names are the same."""
+    return F.translate(F.lower(F.trim(s)), ACCENTED, UNACCENTED)

@@ -1,9 +1,10 @@
 """Loading dimension rows (venues, artists, genres) from outside input.
 
 Outside rows get the table's column defaults, a slug (given, or derived from the
-name), and new ids above the table's current maximum in input order.  Slugs are
-unique: the first row with a slug wins; later rows with the same slug, and rows
-whose slug the table already holds, are rejected with a reason.  The first row
+name), and new ids above the table's current maximum in input order.  Rows that a
+column can't hold are rejected with a reason.  Slugs are unique whatever their case:
+the first row with a slug wins; later rows with the same slug, and rows whose slug
+the table already holds, are rejected, too.  The first row
 per slug is a ``groupBy(slug)`` with ``min_by``, combined partially before the
 shuffle, so a slug repeated by many rows never lands whole on one task.
 """
@@ -12,11 +13,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import ids as I
 
+VENUE_TYPES = ("club", "bar", "concert_hall", "outdoor", "gallery", "other")
+# Reasons for which a row is rejected only because an earlier one has its slug.
+REPEATED = ("slug_exists", "repeated_slug")
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -24,13 +29,18 @@ class Dimension:
     name: str
     slug: str
     defaults: dict
+    longest: dict              # characters that a text column holds
 
 
 # Column defaults of each dimension table.
 DIMENSIONS = {
-    "venues": Dimension("venue_id", "venue_name", "venue_slug", {"is_active": True, "venue_type": "other"}),
-    "artists": Dimension("artist_id", "artist_name", "artist_slug", {"is_active": True}),
-    "genres": Dimension("genre_id", "genre_name", "genre_slug", {"is_active": True}),
+    "venues": Dimension("venue_id", "venue_name", "venue_slug", {"is_active": True, "venue_type": "other"},
+                        {"venue_name": 255, "venue_slug": 255, "postal_code": 10, "google_maps_url": 500}),
+    "artists": Dimension("artist_id", "artist_name", "artist_slug", {"is_active": True},
+                         {"artist_name": 255, "artist_slug": 255, "spotify_url": 500, "soundcloud_url": 500, "instagram_handle": 100,
+                          "website_url": 500}),
+    "genres": Dimension("genre_id", "genre_name", "genre_slug", {"is_active": True, "sort_order": 999},
+                        {"genre_name": 100, "genre_slug": 100}),
 }
 
 
@@ -40,6 +50,19 @@ def clean_slug(name: Column) -> Column:
     return F.regexp_replace(dashed, "^-+|-+$", "")
 
 
+def unfit(columns: list[str], dim: Dimension) -> Column:
+    """Why the table can't hold a row, whatever else it holds; NULL when it can.  ``_slug`` is the row's slug."""
+    longest = {"_slug" if c == dim.slug else c: n for c, n in dim.longest.items() if c in columns or c == dim.slug}
+    reason = F.when(F.coalesce(F.trim(F.col(dim.name)) == "", F.lit(True)), "missing_name")
+    for c, n in longest.items():
+        reason = reason.when(F.char_length(c) > n, f"{dim.slug if c == '_slug' else c}_too_long")
+    if "venue_type" in columns:
+        reason = reason.when(~F.col("venue_type").isin(*VENUE_TYPES), "unknown_venue_type")
+    if "capacity" in columns:
+        reason = reason.when(F.col("capacity") < 0, "negative_capacity")
+    return reason
+
+
 def load_dimension(existing: DataFrame, rows: DataFrame, kind: str, now: Column,
                    order_col: str) -> tuple[DataFrame, DataFrame]:
     """(loaded rows in the table's schema plus ``input_order``, rejected rows with ``reason``).
@@ -53,13 +76,14 @@ def load_dimension(existing: DataFrame, rows: DataFrame, kind: str, now: Column,
     derived = clean_slug(F.col(dim.name))
     # A name without any Latin letter or digit gets a slug from its hash.
     derived = F.when(derived != "", derived).otherwise(F.substring(F.md5(F.trim(F.col(dim.name))), 1, 12))
-    has_name = F.coalesce(F.trim(F.col(dim.name)) != "", F.lit(False))
-    nameless = rows.where(~has_name).select(order_col, given.alias("slug"), F.lit("missing_name").alias("reason"))
-    slugged = rows.where(has_name).withColumn("_slug", F.when(given != "", given).otherwise(derived))
+    slug = F.lower(F.when(given != "", given).otherwise(derived))
+    slugged = rows.withColumn("_slug", slug).withColumn("_reason", unfit(rows.columns, dim))
+    misfits = slugged.where("_reason is not null").select(order_col, F.col("_slug").alias("slug"), F.col("_reason").alias("reason"))
+    slugged = slugged.where("_reason is null").drop("_reason")
     payload = F.struct(*[F.col(c) for c in rows.columns])
     firsts = slugged.groupBy("_slug").agg(F.min(order_col).alias("_first"),
                                           F.min_by(payload, F.col(order_col)).alias("_row"))
-    taken = existing.select(F.col(dim.slug).alias("_slug")).distinct()
+    taken = existing.select(F.lower(dim.slug).alias("_slug")).distinct()
     fresh = firsts.join(taken, "_slug", "left_anti")
     numbered = I.assign_ids(fresh, [F.col("_first")], I.max_id(existing, dim.key),
                             id_col=dim.key)
@@ -85,5 +109,35 @@ def load_dimension(existing: DataFrame, rows: DataFrame, kind: str, now: Column,
                 .select(order_col, F.col("_slug").alias("slug"),
                         F.when(F.col("_taken").isNotNull(), F.lit("slug_exists"))
                         .otherwise(F.lit("repeated_slug")).alias("reason"))
-                .unionByName(nameless))
+                .unionByName(misfits))
     return loaded, rejected
+
+
+def feed_rows(feed: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+    """The rows that an outside feed offers for one dimension table, under the table's column names."""
+    dim = DIMENSIONS[kind]
+    given = [c for c in columns if c in feed.columns]
+    return feed.where(F.col("kind") == kind.rstrip("s")).select("row_id", F.col("name").alias(dim.name), F.col("slug").alias(dim.slug), *given)
+
+
+# Details of a venue whose change begins a new version.
+VENUE_DETAILS = ["venue_name", "address", "postal_code", "google_maps_url", "capacity", "venue_type"]
+
+
+def version_venues(venues: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every version of each venue's details: first as stored, then as the accepted feed ``rows`` change them.
+
+    ``rows`` has ``row_id``, ``_slug`` in lower case and the details; a NULL there keeps the value before.
+    A venue's rows are sorted in one task, but never held in memory together."""
+    stored = venues.select(F.lower("venue_slug").alias("venue_slug"), F.lit(0).alias("_later"), F.col("venue_id").alias("_order"),
+                           F.lit(None).cast("bigint").alias("row_id"), *VENUE_DETAILS)
+    fed = rows.select(F.col("_slug").alias("venue_slug"), F.lit(1).alias("_later"), F.col("row_id").alias("_order"), "row_id", *VENUE_DETAILS)
+    in_order = Window.partitionBy("venue_slug").orderBy("_later", "_order")
+    known = stored.unionByName(fed).select("venue_slug", "_later", "_order", "row_id",
+                                           *[F.last(c, ignorenulls=True).over(in_order).alias(c) for c in VENUE_DETAILS])
+    new = F.min("_later").over(Window.partitionBy("venue_slug")) == 1
+    known = known.withColumn("venue_type", F.coalesce("venue_type", F.when(new, "other")))
+    details = F.struct(*VENUE_DETAILS)
+    begins = known.withColumn("_before", F.lag(details).over(in_order)).where(F.col("_before").isNull() | ~details.eqNullSafe(F.col("_before")))
+    return begins.select("venue_slug", F.row_number().over(in_order).alias("version"), F.col("row_id").alias("first_row_id"),
+                         F.lead(F.lit(1)).over(in_order).isNull().alias("is_current"), *VENUE_DETAILS)

@@ -1,6 +1,11 @@
 """Reading the warehouse tables.
 
 A warehouse folder holds one Parquet dataset per table, named ``<table>.parquet``.
+The folder that jobs write to can be read just so: there, each table's name points
+to its latest version.  Several folders can be given, separated by commas; a table
+comes from the first that has it, so ``"<output>,<input>"`` goes on from what
+earlier jobs wrote.
+
 Readers only declare the scan: column pruning and filter pushdown happen when
 a job selects from it.
 
@@ -16,6 +21,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources import storage
+from marquee.sources.warehouse import current_version
+
 # Dimensions of the star schema.
 GENRES = "genres"
 VENUES = "venues"
@@ -32,22 +40,35 @@ FORM_POSTS = "form_posts"
 ADMIN_EDITS = "admin_edits"
 SEARCH_REPLIES = "search_replies"
 PROFILE_SAVES = "profile_saves"
+# Outside rows offered for the dimensions.
+DIMENSION_FEED = "dimension_feed"
 
 # Bronze tables and the unique id their rows are spread by.
 BRONZE_KEYS = {SCRAPE_RUNS: "id", FORM_POSTS: "id", ADMIN_EDITS: "id", SEARCH_REPLIES: "request_id",
                PROFILE_SAVES: "save_id"}
 
 ALL_TABLES = (GENRES, VENUES, ARTISTS, LISTINGS, LISTING_GENRES, LISTING_ARTISTS, SERVING_EVENTS,
-              SCRAPE_RUNS, FORM_POSTS, ADMIN_EDITS, SEARCH_REPLIES, PROFILE_SAVES)
+              SCRAPE_RUNS, FORM_POSTS, ADMIN_EDITS, SEARCH_REPLIES, PROFILE_SAVES, DIMENSION_FEED)
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, root: str, name: str) -> str:
+    """Path of the newest state of a table in the first of the folders in ``root`` that has it."""
+    folders = [folder.strip().rstrip("/") for folder in root.split(",")]
+    for folder in folders:
+        path = table_path(folder, name)
+        found = path if storage.exists(spark, path) else current_version(spark, folder, name)
+        if found:
+            return found
+    return table_path(folders[-1], name)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily scan one table of the warehouse folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(find_table(spark, root, name))
 
 
 def spread_for_parsing(df: DataFrame, key: str) -> DataFrame:

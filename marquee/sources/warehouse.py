@@ -2,9 +2,11 @@
 
 Parquet tables cannot be updated in place, and a plan must never overwrite a
 path it is still reading.  Every write therefore goes to a fresh, versioned
-folder under the output root; the table name is then repointed (a temporary
-view) to the new version only after the write has committed.  A retried job
-writes another version and repoints again, so retries converge.
+folder under the output root; the table name is then repointed to the new version
+only after the write has committed: a temporary view for this session, and an empty
+file ``<table>/_current/<number>-<version>`` for all later ones, of which the
+last by name counts.  A retried job writes another version and repoints again, so
+retries converge.
 
 Append-only logs (audit log, purge log, rejects) are written with
 ``mode("append")`` under their own folder.
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.config import WAREHOUSE_KEY
 from marquee.session import ensure_checkpoint_dir
+from marquee.sources import storage
 
 
 def output_root(spark: SparkSession) -> str:
@@ -32,6 +35,12 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the version that table ``name`` of the warehouse ``root`` points to, from any session."""
+    pointers = storage.names(spark, f"{root}/{name}/_current")
+    return f"{root}/{name}/{pointers[-1].split('-', 1)[1]}" if pointers else None
+
+
 class Warehouse:
     """Versioned table writer rooted at ``root`` (default: ``output_root(spark)``)."""
 
@@ -47,7 +56,8 @@ class Warehouse:
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and repoint the name to it."""
-        target = f"{self.path(name)}/{self._version()}"
+        version = self._version()
+        target = f"{self.path(name)}/{version}"
         if partition_by:
             # Gather each partition value's rows into few tasks so a partition folder gets few
             # files; adaptive execution coalesces small groups and splits a skewed (hot) value.
@@ -56,6 +66,9 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        pointers = storage.names(self.spark, f"{self.path(name)}/_current")
+        number = int(pointers[-1].split("-", 1)[0]) + 1 if pointers else 0
+        storage.touch(self.spark, f"{self.path(name)}/_current/{number:012d}-{version}")
         result = self.spark.read.parquet(target)
         result.createOrReplaceTempView(name)
         return result

@@ -11,7 +11,7 @@ publish, purge and the statistics tables.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from marquee.operators import ids as I
 from marquee.operators import merge as M
 from marquee.operators import moderation as W
 from marquee.operators import reports as R
-from marquee.session import ensure_checkpoint_dir
+from marquee.sources import storage
 from marquee.sources.tables import Tables, spread_for_parsing
 from marquee.sources.warehouse import output_root
 from marquee.streaming.epochs import EpochWriter, final_state, run_stream
@@ -29,18 +29,11 @@ from marquee.streaming.epochs import EpochWriter, final_state, run_stream
 STORE = ["listings", "listing_genres", "listing_artists"]
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """A landing directory streams as is; a table stored as one file streams through a glob
     that matches exactly that file (the file source watches directories or globs)."""
     path = path.rstrip("/")
-    if is_directory(spark, path):
+    if storage.is_directory(spark, path):
         return path
     parent, name = path.rsplit("/", 1)
     return f"{parent}/{name[:-1]}[{name[-1]}]"
@@ -54,10 +47,12 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-def run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Fresh state and checkpoint folders for one run of a stream (shared storage)."""
-    tag = f"{name}-{uuid.uuid4().hex[:12]}"
-    return f"{output_root(spark)}/streams/{tag}", f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{tag}"
+def stream_folders(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """State and checkpoint folders of the stream ``name`` over the tables in ``root``.
+
+    They are the same in every session, so a stream that was stopped goes on where it was."""
+    folder = f"{output_root(spark)}/streams/{name}-{hashlib.md5(root.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{folder}/state", f"{folder}/checkpoint"
 
 
 def scrape_step(tables: Tables, now: Column, prefix: str = ""):
