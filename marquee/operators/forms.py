@@ -3,7 +3,8 @@
 A post whose venue is 'other' and names a new venue creates it.  The slug rule
 is the form's own: every run of characters outside ``a-z0-9`` in the untrimmed
 name becomes one dash, and only then is the text lower-cased (so capitals
-become dashes).  A post whose slug names an existing venue is rejected.
+become dashes).  A post whose slug an existing venue or an earlier post has is rejected
+and creates no listing, so the result is the same however the posts are batched.
 
 Submissions are then validated like scraped records and merged by ``uid``;
 unlike scraped records they carry their comma genre list, which publishing
@@ -32,8 +33,8 @@ def slug_of(name: Column) -> Column:
 @dataclass
 class VenueRegistration:
     venues: DataFrame        # new venues: venue_id, venue_name, venue_slug, is_active (+ timestamps)
-    rejected: DataFrame      # posts whose slug already names a venue: id, venue_slug
-    post_venue: DataFrame    # every accepted 'other' post: id, venue_id
+    rejected: DataFrame      # posts whose slug was taken when they came: id, venue_slug
+    post_venue: DataFrame    # the post that created each new venue: id, venue_id
 
 
 def register_venues(posts: DataFrame, venues: DataFrame, base_id: int, now: Column) -> VenueRegistration:
@@ -44,15 +45,13 @@ def register_venues(posts: DataFrame, venues: DataFrame, base_id: int, now: Colu
     other = (forms.where((F.try_element_at(F.col("form"), F.lit("venue_id")) == "other")
                          & name.isNotNull() & (name != ""))
              .select("id", name.alias("name"), slug_of(name).alias("venue_slug")))
-    existing = venues.select("venue_slug").distinct()
-    rejected = other.join(existing, "venue_slug", "left_semi").select("id", "venue_slug")
-    accepted = other.join(existing, "venue_slug", "left_anti")
-    per_slug = accepted.groupBy("venue_slug").agg(F.min("id").alias("_first"),
-                                                  F.min_by(F.trim("name"), "id").alias("venue_name"))
+    per_slug = (other.groupBy("venue_slug").agg(F.min("id").alias("_first"), F.min_by(F.trim("name"), "id").alias("venue_name"))
+                .join(venues.select("venue_slug"), "venue_slug", "left_anti"))
+    rejected = other.join(per_slug.select(F.col("_first").alias("id")), "id", "left_anti").select("id", "venue_slug")
     numbered = I.assign_ids(per_slug, [F.col("_first")], base_id, id_col="venue_id")
     new_venues = numbered.select("venue_id", "venue_name", "venue_slug", F.lit(True).alias("is_active"),
                                  now.alias("created_at"), now.alias("updated_at"))
-    post_venue = accepted.join(numbered.select("venue_slug", "venue_id"), "venue_slug").select("id", "venue_id")
+    post_venue = numbered.select(F.col("_first").alias("id"), "venue_id")
     return VenueRegistration(new_venues, rejected, post_venue)
 
 

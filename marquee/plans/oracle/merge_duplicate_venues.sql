@@ -1,3 +1,5 @@
+-- The listing store once venues of one name are united in the one with the lowest id, and listings
+-- that thereby share a key in the published one or the lowest id.
 WITH kept_venues AS (
   SELECT venue_id, min(venue_id) OVER (PARTITION BY strip_accents(lower(trim(venue_name, ' ')))) AS kept_id FROM venues
 ), moved AS (

@@ -1,3 +1,4 @@
+-- Every retired dimension row, how many rows name it, and whether it can be deleted.
 SELECT *, reference_count = 0 AS deleted FROM (
   SELECT 'venue' AS kind, venue_id AS dimension_id, venue_name AS name, (SELECT count(*) FROM listings l WHERE l.venue_id = v.venue_id) AS reference_count
   FROM venues v WHERE NOT is_active

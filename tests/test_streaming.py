@@ -7,6 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.config import WAREHOUSE_KEY
+from marquee.plans import forms, streams
 from marquee.plans import ingest as J
 from marquee.plans.context import context
 from marquee.streaming import ingest as S
@@ -101,3 +103,40 @@ def test_replayed_epoch_gives_the_same_state(spark, batch):
         state.commit(writer)
         results.append(rows(state.read(0, ["listings"])["listings"]))
     assert results[0] == results[1]
+
+
+def test_registered_job_goes_on_where_it_stopped(spark, tmp_path):
+    """Called again, the job merges only new files; a fresh output folder gives the same store."""
+    shipped, root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path / "in")
+    for name in ("listings", "listing_genres", "listing_artists", "venues", "genres", "artists"):
+        spark.read.parquet(os.path.join(shipped, f"{name}.parquet")).write.parquet(f"{root}/{name}.parquet")
+    runs = spark.read.parquet(os.path.join(shipped, "scrape_runs.parquet"))
+    middle = sorted(r["id"] for r in runs.select("id").collect())[runs.count() // 2]
+    before = spark.conf.get(WAREHOUSE_KEY)
+    try:
+        spark.conf.set(WAREHOUSE_KEY, str(tmp_path / "out"))
+        for part in (runs.where(F.col("id") < middle), runs.where(F.col("id") >= middle)):
+            part.coalesce(1).write.mode("append").parquet(f"{root}/scrape_runs.parquet")
+            streamed = rows(streams.stream_ingest_scrapes(spark, root))
+        folders = S.stream_folders(spark, "ingest-scrapes", root)
+        assert EpochState(spark, folders[0]).latest() == 1
+        assert streamed == rows(J.scrape_ingest(context(spark, root)).listings)
+        assert rows(streams.stream_ingest_scrapes(spark, root)) == streamed and EpochState(spark, folders[0]).latest() == 1
+    finally:
+        spark.conf.set(WAREHOUSE_KEY, before)
+
+
+def test_form_posts_give_the_same_store_however_they_are_batched(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ctx = context(spark, root)
+    columns = ["event_id", "uid", "venue_id", "event_name", "price_min", "source_id", "genres_concat"]
+    stores, posts = [], ctx.tables.form_posts
+    ids = sorted(r["id"] for r in posts.select("id").collect())
+    for parts in (1, 2, 5):
+        landing, step = f"{tmp_path}/{parts}", -(-len(ids) // parts)
+        for chunk in (ids[i:i + step] for i in range(0, len(ids), step)):
+            posts.where(F.col("id").between(chunk[0], chunk[-1])).coalesce(1).write.mode("append").parquet(landing)
+        state = S.stream_forms(spark, ctx.tables, landing, f"{tmp_path}/state{parts}", f"{tmp_path}/checkpoint{parts}", ctx.now, 1)
+        stores.append((sorted(map(repr, state["listings"].select(*columns).collect())), sorted(r["venue_slug"] for r in state["venues"].collect())))
+    assert stores[0] == stores[1] == stores[2]
+    assert stores[0][0] == sorted(map(repr, forms.ingest_form_posts(spark, root).select(*columns).collect()))
