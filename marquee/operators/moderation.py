@@ -2,14 +2,14 @@
 
 Parquet tables are immutable, so every operator returns the *next* state as
 DataFrames (plus the rows it changed); the job layer writes them as new table
-versions.  Publishing works on a bounded set of chosen listings (an admin's
-approvals or a batch of at most ``batch_size`` ids), so the chosen ids may be
-broadcast: their size is bounded by the batch, not by the data.
+versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.config import RETENTION_DAYS
 from marquee.functions import columns as C
 from marquee.operators import rollups as U
-from marquee.operators.merge import LISTING_COLUMNS
+from marquee.operators.merge import LISTING_COLUMNS, identity
 from marquee.operators.validate import ends_before_start
 
 AUDIT_LOG_COLUMNS = ["operation", "event_id", "admin_user", "notes", "executed_at"]
@@ -110,7 +110,8 @@ class PublishResult:
 
 def publish(listings: DataFrame, venues: DataFrame, genres: DataFrame, artists: DataFrame,
             listing_genres: DataFrame, listing_artists: DataFrame, serving: DataFrame, chosen: DataFrame,
-            now: dt.datetime, user: str, notes: str | None, multiword: bool = False) -> PublishResult:
+            now: dt.datetime, user: str, notes: str | None, multiword: bool = False,
+            materialize: Callable[[DataFrame], DataFrame] = identity) -> PublishResult:
     """Publish the chosen listings (``chosen.event_id``).
 
     1. Genres named in each chosen listing's comma list are added to the bridge.
@@ -118,6 +119,8 @@ def publish(listings: DataFrame, venues: DataFrame, genres: DataFrame, artists:
        serving table only gets the listing's name and ``updated_at``; otherwise a full
        serving row is built from the venue and the genre and lineup rollups.
     3. Their status becomes published with ``published_at``; one audit row each.
+
+    ``materialize`` stores the published rows once; the tables and the log are built from them.
     """
     chosen_ids = chosen.select("event_id").distinct()
     chosen_rows = listings.join(chosen_ids, "event_id", "left_semi")
@@ -135,7 +138,8 @@ def publish(listings: DataFrame, venues: DataFrame, genres: DataFrame, artists:
     fresh_lineup = listing_artists.join(fresh_rows.select("event_id"), "event_id", "left_semi")
     fresh = U.denormalize(fresh_rows, venues, U.genre_rollup(fresh_bridge, genres),
                           U.lineup_rollup(fresh_lineup, artists), now=stamp)
-    published = refreshed.unionByName(fresh)
+    published = materialize(refreshed.unionByName(fresh))
+    ids = published.select("event_id")
     new_serving = serving.select(*U.SERVING_COLUMNS).join(ids, "event_id", "left_anti").unionByName(published)
     new_listings = apply_status(listings, ids, "published", now, published=True)
     log = audit_log_rows(ids, "publish", user, F.lit(notes).cast("string"), now)
@@ -150,6 +154,43 @@ def batch_ids(listings: DataFrame, batch_size: int | None) -> DataFrame:
     return pending.orderBy("event_id").limit(batch_size)
 
 
+def drain_plan(unpublishable: list[int], total: int, size: int) -> list[tuple[int, int, int, int, int, int]]:
+    """What publishing ``size`` pending listings a round does until a round publishes nothing.
+
+    Pending listings have places from 1 to ``total`` by id; ``unpublishable`` are the first ``size`` places, in
+    order, of those that stay pending.  They are picked again in every later round, which leaves less room for
+    new ones.  Between two of them all rounds are alike, so the plan has at most ``size + 2`` rows: the first
+    of its alike rounds, how many they are, the places before them, new places in each, how many listings are
+    picked again, and how many of the last round's new ones stay pending."""
+    plan, first, at = [], 1, 0
+    while True:
+        held = bisect_right(unpublishable, at)
+        step = size - held
+        if at >= total or step == 0:
+            return [*plan, (first, 1, at, 0, held, 0)]
+        until = unpublishable[held] if held < len(unpublishable) else total
+        rounds = -(-(until - at) // step)
+        end = min(at + rounds * step, total)
+        staying = bisect_right(unpublishable, end) - held
+        plan.append((first, rounds, at, step, held, staying))
+        if end - at - (rounds - 1) * step == staying:
+            return plan
+        first, at = first + rounds, end
+
+
+DRAIN_PLAN = "first bigint, rounds bigint, at bigint, step bigint, held bigint, staying bigint"
+
+
+def drain_rounds(plan: DataFrame, total: int) -> DataFrame:
+    """Every round of a ``drain_plan`` table: ``round``, the places (``low``, ``high``] it adds, ``published_count``, ``pending_left``."""
+    each = plan.select("*", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("i"))
+    low = F.least(F.col("at") + F.col("i") * F.col("step"), F.lit(total))
+    high = F.least(F.col("at") + (F.col("i") + 1) * F.col("step"), F.lit(total))
+    stay = F.when(F.col("i") == F.col("rounds") - 1, F.col("staying")).otherwise(0)
+    return each.select((F.col("first") + F.col("i")).cast("int").alias("round"), low.alias("low"), high.alias("high"),
+                       (high - low - stay).alias("published_count"), (F.lit(total) - high + F.col("held") + stay).alias("pending_left"))
+
+
 def publish_message(published_count: int, pending_count: int) -> str:
     if pending_count == 0:
         return "No pending events to publish"

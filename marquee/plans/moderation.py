@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,16 @@ from pyspark.sql import functions as F
 from marquee.config import PUBLISH_BATCH_SIZE, RETENTION_DAYS
 from marquee.operators import ids as I
 from marquee.operators import moderation as W
-from marquee.operators import rollups as U
+from marquee.operators.dimensions import DIMENSIONS
 from marquee.plans.context import JobContext, context
 from marquee.sources.bronze import edit_decisions
 
 AUDIT_LOG = "wap_audit_log"
 PURGE_LOG = "serving_purge_log"
+# The serving table before its last rebuild.
+SHADOW = "serving_events_shadow"
+AUDIT_LOG_SCHEMA = "log_id bigint, operation string, event_id bigint, admin_user string, notes string, executed_at timestamp_ntz"
+PURGE_LOG_SCHEMA = "log_id bigint, purge_date timestamp_ntz, threshold_date date, rows_deleted bigint, execution_time_ms bigint, purge_type string"
 AUTO_USER = "auto_publish"
 AUTO_NOTE = "Automated batch publish"
 ADMIN_USER = "admin"
@@ -44,10 +47,13 @@ def load_state(ctx: JobContext) -> State:
     return State(t.listings, t.listing_genres, t.listing_artists, t.serving_events)
 
 
-def append_log(ctx: JobContext, rows: DataFrame, name: str = AUDIT_LOG) -> DataFrame:
-    """Append log rows with ``log_id`` continuing above the log's current maximum."""
+def append_log(ctx: JobContext, rows: DataFrame, name: str = AUDIT_LOG, single: bool = False) -> DataFrame:
+    """Append log rows with ``log_id`` continuing above the log's current maximum; ``single`` says that
+    there is only one row, which needs no numbering."""
     current = ctx.out.read_log(name)
     base = I.max_id(current, "log_id") if current is not None else 0
+    if single:
+        return ctx.out.append(rows.select(F.lit(base + 1).cast("bigint").alias("log_id"), *rows.columns), name)
     order_key = F.coalesce(F.col("event_id"), F.lit(-1)) if "event_id" in rows.columns else F.lit(0)
     numbered = I.assign_ids(rows.withColumn("_k", order_key), [F.col("_k")], base, id_col="log_id").drop("_k")
     cols = ["log_id"] + [c for c in rows.columns]
@@ -57,7 +63,7 @@ def append_log(ctx: JobContext, rows: DataFrame, name: str = AUDIT_LOG) -> DataF
 def audit(ctx: JobContext, listings: DataFrame) -> DataFrame:
     """Run the audit on ``listings`` and log it; returns the one-row result (read back)."""
     result = ctx.out.replace(W.audit_pending(listings, ctx.tables.venues, ctx.as_of), "audit_result")
-    append_log(ctx, W.audit_log_rows(result, "audit", "system", F.col("summary"), ctx.now))
+    append_log(ctx, W.audit_log_rows(result, "audit", "system", F.col("summary"), ctx.now), single=True)
     return result
 
 
@@ -91,11 +97,11 @@ def write_publish(ctx: JobContext, result: W.PublishResult) -> State:
     return State(listings, genres, ctx.tables.listing_artists, serving)
 
 
-def publish_chosen(ctx: JobContext, state: State, chosen: DataFrame, user: str, notes: str | None,
-                   bound: int | None = None) -> W.PublishResult:
+def publish_chosen(ctx: JobContext, state: State, chosen: DataFrame, user: str, notes: str | None) -> W.PublishResult:
+    """Publish the chosen listings; their serving rows are written once, as ``published_rows``."""
     t = ctx.tables
     return W.publish(state.listings, t.venues, t.genres, t.artists, state.listing_genres, state.listing_artists,
-                     state.serving, chosen, ctx.now, user, notes)
+                     state.serving, chosen, ctx.now, user, notes, materialize=lambda df: ctx.out.replace(df, "published_rows"))
 
 
 def publish_events(spark: SparkSession, root: str, first: dt.date | None = None, days: int = 29) -> DataFrame:
@@ -107,9 +113,8 @@ def publish_events(spark: SparkSession, root: str, first: dt.date | None = None,
     chosen = state.listings.where((F.col("status") == "pending")
                                   & F.col("event_date").between(F.lit(first), F.lit(first + dt.timedelta(days=days))))
     result = publish_chosen(ctx, state, chosen, ADMIN_USER, None)
-    published = ctx.out.replace(result.published, "published_rows")
     write_publish(ctx, result)
-    return published.select("event_id", "event_name", "venue_name", "venue_slug", "genre_count", "genres_concat",
+    return result.published.select("event_id", "event_name", "venue_name", "venue_slug", "genre_count", "genres_concat",
                             "artists_concat", "search_tags", "published_at", "updated_at")
 
 
@@ -125,11 +130,10 @@ def publish_batch_run(ctx: JobContext, state: State, batch_size: int | None = PU
     """Publish the ``batch_size`` lowest pending ids that have a venue, and write the result."""
     pending_count = state.listings.where(F.col("status") == "pending").limit(1).count()
     batch = W.batch_ids(state.listings, batch_size)
-    result = publish_chosen(ctx, state, batch, AUTO_USER, AUTO_NOTE, bound=batch_size)
-    published = ctx.out.replace(result.published.select("event_id", "published_at"), "published_rows")
-    count = published.count()
+    result = publish_chosen(ctx, state, batch, AUTO_USER, AUTO_NOTE)
+    count = result.published.count()
     new_state = write_publish(ctx, result)
-    rows = published.select("event_id", F.lit("published").alias("status"), "published_at",
+    rows = result.published.select("event_id", F.lit("published").alias("status"), "published_at",
                             F.lit(True).alias("in_serving"))
     return BatchOutcome(rows, count, W.publish_message(count, pending_count), new_state)
 
@@ -168,54 +172,26 @@ def audit_then_publish(spark: SparkSession, root: str, quarantine_first: bool =
 def publish_until_drained(spark: SparkSession, root: str, batch_size: int = PUBLISH_BATCH_SIZE) -> DataFrame:
     """Run publish batches until one publishes nothing; one row per round.
 
-    Rounds publish disjoint ids, and a round's serving rows and genre pairs depend only on
-    the original tables and its own ids.  So each round reads the original tables minus the
-    ids published so far, writes only its own delta (at most ``batch_size`` rows), and the
-    full tables are rewritten once at the end.
-    """
+    A listing's serving row doesn't depend on its round, and which round takes it follows from its
+    place among the pending ones.  So all rounds are worked out first, and their listings are published
+    together, in as many Spark jobs for a long backlog as for a short one.  ``drained_listings`` holds the
+    round of each, and the audit log has them in that order."""
     ctx = context(spark, root)
-    state = load_state(ctx)
-    pending = state.listings.where(F.col("status") == "pending")
-    pending_total = pending.count()
-    # The ids published so far belong to this run only: a rerun on the same warehouse starts over.
-    done_name = f"drain_published_ids_{uuid.uuid4().hex[:12]}"
-    rounds = []
-    published_total = 0
-    round_no = 0
-    deltas: list[tuple[DataFrame, DataFrame, DataFrame]] = []
-    while True:
-        round_no += 1
-        done = ctx.out.read_log(done_name)
-        remaining = pending if done is None else pending.join(done.select("event_id"), "event_id", "left_anti")
-        batch = remaining.select("event_id").orderBy("event_id").limit(batch_size)
-        result = publish_chosen(ctx, state, batch, AUTO_USER, AUTO_NOTE, bound=batch_size)
-        published = ctx.out.replace(result.published, f"drain_round_{round_no}_serving")
-        count = published.count()
-        if count:
-            added = ctx.out.replace(result.listing_genres.join(
-                published.select("event_id"), "event_id", "left_semi")
-                .join(state.listing_genres.select("event_id", "genre_id"), ["event_id", "genre_id"], "left_anti"),
-                f"drain_round_{round_no}_genres")
-            ctx.out.append(published.select("event_id", "published_at"), done_name)
-            append_log(ctx, W.audit_log_rows(published, "publish", AUTO_USER, F.lit(AUTO_NOTE), ctx.now))
-            deltas.append((published, added, published.select("event_id")))
-        published_total += count
-        rounds.append((round_no, count, pending_total - published_total))
-        if count == 0:
-            break
-    if deltas:
-        serving_new = deltas[0][0]
-        genres_new = deltas[0][1]
-        for s, g, _ in deltas[1:]:
-            serving_new = serving_new.unionByName(s)
-            genres_new = genres_new.unionByName(g)
-        ids = ctx.out.read_log(done_name).select("event_id")
-        ctx.out.replace(state.serving.select(*U.SERVING_COLUMNS).join(ids, "event_id", "left_anti")
-                        .unionByName(serving_new), "serving_events", partition_by=["event_date"])
-        ctx.out.replace(state.listing_genres.select("event_id", "genre_id", "is_primary").unionByName(genres_new),
-                        "listing_genres")
-        ctx.out.replace(W.apply_status(state.listings, ids, "published", ctx.now, published=True), "listings")
-    return ctx.spark.createDataFrame(rounds, "round int, published_count bigint, pending_left bigint")
+    state, out = load_state(ctx), ctx.out
+    known = ctx.tables.venues.select("venue_id").distinct().withColumn("_known", F.lit(True))
+    pending = (state.listings.where(F.col("status") == "pending").select("event_id", "venue_id").join(known, "venue_id", "left")
+               .select("event_id", F.col("_known").isNotNull().alias("has_venue")))
+    placed = out.replace(I.assign_ids(pending, [F.col("event_id")], 0, id_col="place"), "pending_places")
+    total = placed.count()
+    # No round can pick more than a batch of them again.
+    staying = [r["place"] for r in placed.where("not has_venue").orderBy("place").limit(batch_size).collect()]
+    plan = spark.createDataFrame(W.drain_plan(staying, total, batch_size), W.DRAIN_PLAN)
+    rounds = out.replace(W.drain_rounds(plan, total), "drain_rounds")
+    places = rounds.where("high > low").select("round", F.explode(F.sequence(F.col("low") + 1, F.col("high"))).alias("place"))
+    drained = out.replace(placed.where("has_venue").join(places, "place").select("event_id", "round"), "drained_listings")
+    result = publish_chosen(ctx, state, drained, AUTO_USER, AUTO_NOTE)
+    write_publish(ctx, result)
+    return rounds.select("round", "published_count", "pending_left")
 
 
 def reject_events(spark: SparkSession, root: str) -> DataFrame:
@@ -227,28 +203,42 @@ def reject_events(spark: SparkSession, root: str) -> DataFrame:
     return ctx.out.replace(changed, "rejected_rows")
 
 
-def delete_with_references(spark: SparkSession, root: str) -> DataFrame:
-    """Delete the listings named by delete-type admin edits, cascading to both bridges."""
+def delete_dimension_rows(ctx: JobContext, kind: str, ids: DataFrame, references: DataFrame) -> DataFrame:
+    """Delete venues, artists or genres (``kind``) by id, except those that ``references`` still name.
+    Writes the dimension table and returns the refused ids."""
+    key = DIMENSIONS[kind].key
+    kept, blocked = W.blocked_dimension_deletes(getattr(ctx.tables, kind), key, ids, [references])
+    blocked = ctx.out.replace(blocked, f"blocked_{kind}")
+    ctx.out.replace(kept, kind)
+    return blocked
+
+
+def delete_with_references(spark: SparkSession, root: str, dimension_ids: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Delete the listings named by delete-type admin edits, cascading to both bridges.
+
+    ``dimension_ids`` names rows of ``venues``, ``artists`` or ``genres`` to delete afterwards; those that
+    remaining rows reference stay, and their ids are written to ``blocked_<table>``."""
     ctx = context(spark, root)
     t = ctx.tables
     ids = edit_decisions(t.admin_edits).select("event_id")
     listings, genres, artists, summary = W.delete_listings(t.listings, t.listing_genres, t.listing_artists, ids)
     summary = ctx.out.replace(summary, "delete_summary")
-    ctx.out.replace(listings, "listings")
-    ctx.out.replace(genres, "listing_genres")
-    ctx.out.replace(artists, "listing_artists")
+    left = {"venues": ctx.out.replace(listings, "listings"), "genres": ctx.out.replace(genres, "listing_genres"),
+            "artists": ctx.out.replace(artists, "listing_artists")}
+    for kind, doomed in (dimension_ids or {}).items():
+        delete_dimension_rows(ctx, kind, doomed, left[kind])
     return summary
 
 
 def rebuild_serving(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the serving table from published listings inside retention into a new
-    location; the serving name is repointed only after the write succeeds."""
+    """Recompute the serving table from published listings inside retention as its shadow, and swap
+    the two once it is written: the old serving table is the shadow then."""
     ctx = context(spark, root)
     t = ctx.tables
     rebuilt = W.rebuild_serving(t.listings, t.venues, t.genres, t.artists, t.listing_genres, t.listing_artists,
                                 ctx.as_of)
-    written = ctx.out.replace(rebuilt, "serving_events", partition_by=["event_date"])
-    return written.select("event_id", "uid", "event_name", "event_date", "venue_name", "venue_slug", "genre_count",
+    ctx.out.replace(rebuilt, SHADOW, partition_by=["event_date"])
+    return ctx.out.swap("serving_events", SHADOW).select("event_id", "uid", "event_name", "event_date", "venue_name", "venue_slug", "genre_count",
                           "genres_concat", "artists_concat", "search_tags", "published_at")
 
 
@@ -260,13 +250,13 @@ def purge(ctx: JobContext, serving: DataFrame, days: int = RETENTION_DAYS,
     kept, summary = W.purge_serving(serving, ctx.as_of, days, purge_type)
     summary = ctx.out.replace(summary, "purge_summary")
     written = ctx.out.replace(kept, "serving_events", partition_by=["event_date"])
-    shadow = ctx.out.read_log("serving_events_shadow")
+    shadow = ctx.out.read(SHADOW)
     if shadow is not None:
-        ctx.out.append(W.purge_serving(shadow, ctx.as_of, days, purge_type)[0], "serving_events_shadow_purged")
+        ctx.out.replace(W.purge_serving(shadow, ctx.as_of, days, purge_type)[0], SHADOW, partition_by=["event_date"])
     elapsed = int((time.time() - started) * 1000)
     log = summary.select(F.current_timestamp().cast("timestamp_ntz").alias("purge_date"), "threshold_date",
                          "rows_deleted", F.lit(elapsed).cast("bigint").alias("execution_time_ms"), "purge_type")
-    append_log(ctx, log, PURGE_LOG)
+    append_log(ctx, log, PURGE_LOG, single=True)
     return summary, written
 
 
@@ -277,17 +267,14 @@ def purge_serving(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_history(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    """Runs the daily purge, then lists the latest purge runs with thresholds and counts."""
-    ctx = context(spark, root)
-    purge(ctx, ctx.tables.serving_events)
-    log = ctx.out.read_log(PURGE_LOG)
+    """The latest retention purge runs with thresholds and counts, newest first."""
+    log = context(spark, root).out.read_log(PURGE_LOG)
+    log = spark.createDataFrame([], PURGE_LOG_SCHEMA) if log is None else log
     return log.orderBy(F.col("purge_date").desc(), F.col("log_id").desc()).limit(limit)
 
 
 def recent_audit_log(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
-    """Runs the automatic write-audit-publish cycle (with quarantine), then lists the latest
-    entries of the audit and publish log."""
-    ctx = context(spark, root)
-    audit_then_publish_run(ctx, quarantine_first=True)
-    log = ctx.out.read_log(AUDIT_LOG)
+    """The latest entries of the audit and publish log, newest first."""
+    log = context(spark, root).out.read_log(AUDIT_LOG)
+    log = spark.createDataFrame([], AUDIT_LOG_SCHEMA) if log is None else log
     return log.orderBy(F.col("executed_at").desc(), F.col("log_id").desc()).limit(limit)

@@ -4,9 +4,10 @@ Parquet tables cannot be updated in place, and a plan must never overwrite a
 path it is still reading.  Every write therefore goes to a fresh, versioned
 folder under the output root; the table name is then repointed to the new version
 only after the write has committed: a temporary view for this session, and an empty
-file ``<table>/_current/<number>-<version>`` for all later ones, of which the
+file ``<table>/_current/<number>-<table>@<version>`` for all later ones, of which the
 last by name counts.  A retried job writes another version and repoints again, so
-retries converge.
+retries converge.  As a name can point to a folder that was written under another
+one, two tables are swapped without copying them.
 
 Append-only logs (audit log, purge log, rejects) are written with
 ``mode("append")`` under their own folder.
@@ -38,7 +39,7 @@ def output_root(spark: SparkSession) -> str:
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the version that table ``name`` of the warehouse ``root`` points to, from any session."""
     pointers = storage.names(spark, f"{root}/{name}/_current")
-    return f"{root}/{name}/{pointers[-1].split('-', 1)[1]}" if pointers else None
+    return f"{root}/{pointers[-1].split('-', 1)[1].replace('@', '/')}" if pointers else None
 
 
 class Warehouse:
@@ -56,8 +57,8 @@ class Warehouse:
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and repoint the name to it."""
-        version = self._version()
-        target = f"{self.path(name)}/{version}"
+        version = f"{name}@{self._version()}"
+        target = f"{self.root}/{version.replace('@', '/')}"
         if partition_by:
             # Gather each partition value's rows into few tasks so a partition folder gets few
             # files; adaptive execution coalesces small groups and splits a skewed (hot) value.
@@ -66,13 +67,29 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        return self._point(name, version)
+
+    def _point(self, name: str, version: str) -> DataFrame:
+        """Let a table's name mean ``version`` (``<table>@<folder>``) from now on."""
         pointers = storage.names(self.spark, f"{self.path(name)}/_current")
         number = int(pointers[-1].split("-", 1)[0]) + 1 if pointers else 0
         storage.touch(self.spark, f"{self.path(name)}/_current/{number:012d}-{version}")
-        result = self.spark.read.parquet(target)
+        result = self.spark.read.parquet(f"{self.root}/{version.replace('@', '/')}")
         result.createOrReplaceTempView(name)
         return result
 
+    def read(self, name: str) -> DataFrame | None:
+        """The latest version of a table that any session wrote here, or None."""
+        found = current_version(self.spark, self.root, name)
+        return self.spark.read.parquet(found) if found else None
+
+    def swap(self, name: str, other: str) -> DataFrame:
+        """Let ``name`` mean what ``other`` means and, if it had a version here, the other way round."""
+        versions = [current_version(self.spark, self.root, n) for n in (name, other)]
+        if versions[0]:
+            self._point(other, "@".join(versions[0].rsplit("/", 2)[1:]))
+        return self._point(name, "@".join(versions[1].rsplit("/", 2)[1:]))
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to the log table ``name``; returns the whole log."""
         target = f"{self.path(name)}/log"

@@ -139,8 +139,9 @@ def stream_publish(spark: SparkSession, tables: Tables, source: str, state_root:
         if audit["error_count"] == 0:
             batch_ids = W.batch_ids(listings, batch_size)
             result = W.publish(listings, tables.venues, tables.genres, tables.artists, bridge, lineup, serving,
-                               batch_ids, now, "auto_publish", "Automated batch publish")
-            published = out.write(result.published.select("event_id"), "published_ids").count()
+                               batch_ids, now, "auto_publish", "Automated batch publish",
+                               materialize=lambda df: out.write(df, "published_rows"))
+            published = result.published.count()
             bridge = out.write(result.listing_genres, "listing_genres_published")
             listings = out.write(result.listings, "listings_published")
             serving = result.serving

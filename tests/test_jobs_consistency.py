@@ -36,6 +36,7 @@ def test_form_stream_equals_form_batch(spark, root):
 
 def test_purge_log_records_threshold_and_count(spark, root):
     threshold = AS_OF - dt.timedelta(days=7)
+    moderation.purge_serving(spark, root)
     latest = moderation.purge_history(spark, root).first()
     old = f"SELECT count(*) FROM serving_events WHERE event_date < DATE '{threshold}'"
     want = duck(root).sql(old).fetchall()[0][0]
@@ -106,6 +107,7 @@ def test_stream_publish_report(spark, root):
 def test_recent_audit_log_lists_this_runs_publishes(spark, root):
     """After the automatic cycle (quarantine, audit, publish), the newest log entries are that
     run's publish rows for the automatic user, newest log ids first."""
+    moderation.audit_then_publish(spark, root, quarantine_first=True)
     rows = moderation.recent_audit_log(spark, root).collect()
     assert len(rows) == 20
     assert {r["operation"] for r in rows} == {"publish"}
