@@ -37,14 +37,17 @@ class VenueRegistration:
     post_venue: DataFrame    # the post that created each new venue: id, venue_id
 
 
+def other_posts(posts: DataFrame) -> DataFrame:
+    """``id, name, venue_slug`` of the posts that chose 'other' and named a venue."""
+    name = F.try_element_at(F.col("form"), F.lit("new_venue_name"))
+    return (form_objects(posts).where((F.try_element_at(F.col("form"), F.lit("venue_id")) == "other") & name.isNotNull() & (name != ""))
+            .select("id", name.alias("name"), slug_of(name).alias("venue_slug")))
+
+
 def register_venues(posts: DataFrame, venues: DataFrame, base_id: int, now: Column) -> VenueRegistration:
     """Venues created by 'other' posts that name a new venue, numbered above ``base_id``
     in order of each slug's first post."""
-    forms = form_objects(posts)
-    name = F.try_element_at(F.col("form"), F.lit("new_venue_name"))
-    other = (forms.where((F.try_element_at(F.col("form"), F.lit("venue_id")) == "other")
-                         & name.isNotNull() & (name != ""))
-             .select("id", name.alias("name"), slug_of(name).alias("venue_slug")))
+    other = other_posts(posts)
     per_slug = (other.groupBy("venue_slug").agg(F.min("id").alias("_first"), F.min_by(F.trim("name"), "id").alias("venue_name"))
                 .join(venues.select("venue_slug"), "venue_slug", "left_anti"))
     rejected = other.join(per_slug.select(F.col("_first").alias("id")), "id", "left_anti").select("id", "venue_slug")

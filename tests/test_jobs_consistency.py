@@ -7,10 +7,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.config import WAREHOUSE_KEY
+from marquee.operators import forms as FM
 from marquee.operators import moderation as W
 from marquee.plans import cycle, forms, ingest, moderation, oracle, streams
 from marquee.plans.context import context
+from tests import model
 from tests.compare import duck
 
 AS_OF = dt.date(2026, 2, 1)
@@ -66,6 +70,50 @@ def test_replay_numbers_every_listing_once_from_one(spark, root):
     assert {r["status"] for r in store} == {"pending"}
 
 
+def test_replay_applies_rows_as_they_arrived(spark, root):
+    """Every valid record and post is applied in turn, runs and posts each by id."""
+    ctx, latest = context(spark, root), dt.datetime.min
+    times, events = {}, []
+    for name, time in (("scrape_runs", "scraped_at"), ("form_posts", "submitted_at")):
+        latest = dt.datetime.min
+        for row in sorted(model.rows(root, name), key=lambda r: r["id"]):
+            latest = times[name, row["id"]] = max(latest, row[time])
+    events += [(times["scrape_runs", run], "scraper", run, pos, uid, rec["event_name"]) for run, pos, rec, uid in model.valid_records(root)]
+    store = {r["uid"]: (r["source_type"], r["source_id"], r["event_name"]) for r in cycle.replay_bronze(spark, root).collect()}
+    posts = spark.table("staged_form_records").where("size(violations) = 0").select("source_id", "uid", "event_name").collect()
+    events += [(times["form_posts", r["source_id"]], "user_submission", r["source_id"], 0, r["uid"], r["event_name"]) for r in posts]
+    assert store == {uid: (kind, source, name) for _, kind, source, _, uid, name in sorted(events, key=lambda e: e[:4])}
+    # Posts that name a venue which exists by now are placed there.
+    slugs = {r["venue_slug"]: r["venue_id"] for r in spark.table("venues").collect()}
+    named = {r["id"]: slugs[r["venue_slug"]] for r in FM.other_posts(ctx.tables.form_posts).collect() if r["venue_slug"] in slugs}
+    placed = {r["source_id"]: r["venue_id"] for r in spark.table("staged_form_records").select("source_id", "venue_id").collect()}
+    assert named and all(placed[post] == venue for post, venue in named.items())
+
+
+def test_second_night_ingests_only_new_rows(spark, tmp_path):
+    shipped, inputs, out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), f"{tmp_path}/in", f"{tmp_path}/out"
+    for name in ("listings", "listing_genres", "listing_artists", "venues", "genres", "artists", "serving_events"):
+        spark.read.parquet(f"{shipped}/{name}.parquet").write.parquet(f"{inputs}/{name}.parquet")
+    whole = {r["uid"] for r in forms.form_ingest(context(spark, shipped), listings=ingest.scrape_ingest(context(spark, shipped)).listings)[0].collect()}
+    before, middles = spark.conf.get(WAREHOUSE_KEY), {}
+    try:
+        spark.conf.set(WAREHOUSE_KEY, out)
+        for night in (0, 1, 2):
+            for name in ("scrape_runs", "form_posts"):
+                rows = spark.read.parquet(f"{shipped}/{name}.parquet")
+                ids = sorted(r["id"] for r in rows.select("id").collect())
+                middles[name] = ids[len(ids) // 2]
+                part = rows.where(F.col("id") <= middles[name]) if night == 0 else rows.where(F.col("id") > middles[name])
+                if night < 2:
+                    part.write.mode("append").parquet(f"{inputs}/{name}.parquet")
+            cycle.nightly_refresh(spark, f"{out},{inputs}").collect()
+            staged = {r[0] for r in spark.table("staged_scrape_records").select("source_id").distinct().collect()}
+            assert [bool(staged) and max(staged) <= middles["scrape_runs"], bool(staged) and min(staged) > middles["scrape_runs"], not staged][night]
+        assert {r["uid"] for r in spark.table("listings").select("uid").collect()} == whole
+    finally:
+        spark.conf.set(WAREHOUSE_KEY, before)
+
+
 def test_nightly_cycle_summary(spark, root):
     """Quarantine clears every row the audit counts, so the cycle publishes; statistics cover
     every genre and every venue (registered ones included); the purge drops exactly the old
