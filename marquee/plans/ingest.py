@@ -141,29 +141,25 @@ def uid_uniqueness(spark: SparkSession, root: str) -> DataFrame:
                        F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_uids"))
 
 
-# Distinct keys the repeat-share sample aims for; the sampling rate adapts to the table.
-SAMPLE_TARGET_KEYS = 50_000
+# Hash buckets of the repeat-share sample; each gives one key.
+SAMPLE_BUCKETS = 1 << 16
 
 
-def approx_uid_uniqueness(spark: SparkSession, root: str, rsd: float = 0.01,
-                          sample_keys: int = SAMPLE_TARGET_KEYS) -> DataFrame:
+def approx_uid_uniqueness(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Cheap monitoring of listing-key repeats over very large Bronze tables.
 
-    Every record is read.  The distinct count is a HyperLogLog estimate (no shuffle of keys;
-    sketches merge, so partitioning does not matter).  The share of keys seen more than once
-    comes from a distinct sample: keys whose hash falls below a threshold are counted
-    exactly, so each sampled key keeps all of its records.  The threshold is chosen from the
-    HyperLogLog estimate so that about ``sample_keys`` keys are sampled (all keys when fewer).
+    Every record is parsed once, and only a hash of its key is kept.  The distinct count is a HyperLogLog
+    estimate.  The share of keys seen more than once comes from a sample that is drawn the same way at
+    every size: of each bucket of hashes the lowest one, whose records are counted exactly.
     """
-    keys = CF.event_uids(B.scrape_records(context(spark, root).tables.scrape_runs)).select("uid")
-    keys = keys.withColumn("h", F.abs(F.xxhash64("uid")) / F.lit(float(2 ** 63)))
-    first = keys.agg(F.count(F.lit(1)).alias("total"), F.approx_count_distinct("uid", rsd).alias("d")).first()
-    total, distinct = int(first["total"]), float(first["d"] or 0)
-    rate = 1.0 if distinct <= sample_keys else sample_keys / distinct
-    sampled = keys.where(F.col("h") < F.lit(rate)).groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
-    share = sampled.agg((F.count_if(F.col("n") > 1) / F.count(F.lit(1))).alias("s")).first()["s"]
-    return spark.createDataFrame([(total, distinct, float(share) if share is not None else 0.0)],
-                                 "total_records bigint, approx_distinct_uids double, approx_repeat_share double")
+    ctx = context(spark, root)
+    keys = CF.event_uids(B.scrape_records(ctx.tables.scrape_runs)).select(F.xxhash64("uid").alias("h"))
+    keys = ctx.out.replace(keys, "listing_key_hashes")
+    total = keys.agg(F.count(F.lit(1)).alias("total_records"), F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct_uids"))
+    lowest = keys.groupBy(F.pmod("h", F.lit(SAMPLE_BUCKETS)).alias("bucket")).agg(F.min("h").alias("h")).select("h")
+    counted = keys.join(lowest, "h").groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+    share = counted.agg(F.coalesce(F.count_if(F.col("n") > 1) / F.count(F.lit(1)), F.lit(0.0))).first()[0]
+    return total.withColumn("approx_repeat_share", F.lit(share))
 
 
 def reject_reasons(spark: SparkSession, root: str) -> DataFrame:

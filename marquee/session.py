@@ -2,8 +2,8 @@
 
 On a cluster the session comes from ``spark-submit``; ``build_session`` is
 for local runs and tests.  ``ensure_checkpoint_dir`` returns the shared
-folder named by ``spark.checkpoint.dir``; only when a session has none (a
-laptop or a test) does it create a private one.
+folder named by ``spark.checkpoint.dir``.  Only a session on one machine (a
+laptop or a test) may go without: it gets a private one.
 """
 
 from __future__ import annotations
@@ -53,12 +53,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a private one only when none is set."""
+    """The session's checkpoint folder, creating a private one for local sessions that have none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             current = tempfile.mkdtemp(prefix="marquee-checkpoint-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
