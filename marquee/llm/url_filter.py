@@ -40,14 +40,14 @@ def site_rule(host: str, path: str, verdict: str) -> Rule:
 
 # Hosts that no training corpus wants. A dot stands for any end of a word, so ``*.bet.*`` is in free-bet.com but not in alphabet.com.
 UNWANTED_HOSTS = {
-    "gambling": "*casino* *betting* *gambling* *sportsbook* *sportsbet* *bookmaker* *roulette* *jackpot* *blackjack* *baccarat* *slotmachine* "
+    "gambling": "*casino* *.betting* *sportsbetting* *gambling* *sportsbook* *sportsbet* *bookmaker* *roulette* *jackpot* *blackjack* *baccarat* *slotmachine* "
                 "*.bet.* *.bets.* *.bookie.* *.bookies.* *.gamble* *.poker* *.slot.* *.slots.* *.wager* *.lotto.* *.bingo.*",
     "pharmacy": "*viagra* *levitra* *kamagra* *tramadol* *phentermine* *onlinepharm* *canadianpharm* *cheapmeds* *cheappills* "
-                "*.cialis.* *.xanax.* *.valium.* *.pill.* *.pills.* *.meds.* *.rx.* *.steroids.* *.online.pharmacy.* *.cheap.pharmacy.* *.canadian.pharmacy.*",
-    "adult": "*adult* *porn* *xxx* *hentai* *xvideo* *camgirl* *sexcam* *sexchat* *callgirl* *erotic* *fetish* "
+                "*.cialis.* *.xanax.* *.valium.* *.pill.* *.pills.* *.cheap.meds.* *.online.meds.* *.rx.* *.steroids.* *.online.pharmacy.* *.cheap.pharmacy.* *.canadian.pharmacy.*",
+    "adult": "*adultvideo* *adultdating* *adultchat* *adultcam* *adultsex* *adultfriend* *.adult.video* *.adult.dating* *.adult.chat* *.adult.cam* *.adult.sex* *porn* *xxx* *hentai* *xvideo* *camgirl* *sexcam* *sexchat* *callgirl* *erotic* *fetish* "
              "*.sex.* *.sexy.* *.nude.* *.nudes.* *.milf.* *.escorts.* *.nsfw.* *.hookup.* *.hookups.*",
     "advertising": "*doubleclick* *googlesyndication* *popunder* *clicktrack* *taboola* *outbrain* "
-                   "*.ads.* *.adserv* *.adtrack* *.adclick* *.adnetwork* *.adsystem* *.adtech.* *.advert.* *.adverts.* *.banners.* *.popup.* *.popups.* *.affiliate.* *.affiliates.*",
+                   "*.ads.* *.adserv* *.adtrack* *.adclick* *.adnetwork* *.adsystem* *.adtech.* *.advert.* *.adverts.* *.banners.* *.popup.* *.popups.* *affiliatelink* *.affiliate.link* *.affiliate.track*",
     "spam": "*linkfarm* *backlink* *clickbait* *paydayloan* *getrich* *makemoney* *replicawatch* *freemoney* "
             "*.spam.* *.spammer* *.link.farm.* *.payday.* *.get.rich.* *.make.money.* *.free.money.* *.replica.watches.* *.warez.* *.keygen* *.doorway.*",
 }

@@ -165,8 +165,9 @@ def test_site_rules(spark):
 
 def test_unwanted_hosts(spark):
     blocked = ["http://casino-win.net", "http://casino-win.net?x=1", "https://www.free-bets.com/a/b", "http://cheap-pills.org/", "http://ads.example.com:80/x",
-               "http://spam-farm.net#top", "http://site.xxx", "http://my.poker-room.de/"]
-    allowed = ["http://alphabet.com/", "http://downloads.example.com/", "http://roadservice.com", "http://specialist.org/bets/ads", "http://sussex.ac.uk/?casino", "http://spills.net/"]
+               "http://spam-farm.net#top", "http://site.xxx", "http://my.poker-room.de/", "http://adult-dating.net/", "http://betting-tips.com/", "http://cheap-meds.biz"]
+    allowed = ["http://alphabet.com/", "http://downloads.example.com/", "http://roadservice.com", "http://specialist.org/bets/ads", "http://sussex.ac.uk/?casino", "http://spills.net/",
+               "http://adultliteracy.org/", "http://adult-education.org/", "http://abetting.com/", "http://meds.harvard.edu/", "http://affiliates.mozilla.org/"]
     rows = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
     got = [r["verdict"] for r in url_filter.judge_urls(rows, url_filter.UNWANTED).orderBy("page_id").collect()]
     assert got == ["block"] * len(blocked) + ["allow"] * len(allowed)
