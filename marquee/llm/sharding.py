@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 SHARDS_PER_RACK, RACKS_PER_REGION = 5, 4
 
 
-def tree(shards: int, planned: int) -> dict[int, dict[int, dict[int, float]]]:
-    """Weights as region -> rack -> shard. The ``planned`` first shards fill regions and racks in turn.
+def tree(shards: int, planned: int, weights: dict[int, float] | None = None) -> dict[int, dict[int, dict[int, float]]]:
+    """Weights as region -> rack -> shard, 1 where ``weights`` has none. The ``planned`` first shards fill regions and racks in turn.
 
     Each later shard opens a region of its own. Its draw is the only new one, so documents move
     into that shard alone."""
@@ -23,7 +23,7 @@ def tree(shards: int, planned: int) -> dict[int, dict[int, dict[int, float]]]:
     for shard in range(shards):
         rack = shard // SHARDS_PER_RACK if shard < planned else -shard
         region = rack // RACKS_PER_REGION if shard < planned else -shard
-        regions.setdefault(region, {}).setdefault(rack, {})[shard] = 1.0
+        regions.setdefault(region, {}).setdefault(rack, {})[shard] = float((weights or {}).get(shard, 1))
     return regions
 
 
@@ -56,21 +56,21 @@ def descend(key: Column, regions: dict[int, dict[int, dict[int, float]]]) -> Col
     return draw(key, "shard", F.element_at(below(racks), rack))
 
 
-def assign_shards(docs: DataFrame, shards: int = 40, planned: int | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 40, planned: int | None = None, weights: dict[int, float] | None = None) -> DataFrame:
     """Put every document of ``docs`` (doc_id, text) into a shard decided by its id and the number of shards.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, law, shard, slot (numbered
     from 0 in each shard) and grown_shard, the shard it would have with one more. ``planned`` is the
     number of shards that the tree was first laid out for (default: the full regions in ``shards``);
-    keep it when adding shards. A null text has no
-    bytes; documents without an id share a shard; repeated rows get slots of their own. Other columns
+    keep it when adding shards. ``weights`` (above 0) gives shards a larger or smaller share than 1; a change
+    moves documents only into or out of the region, rack and shard it is in. A null text has no bytes; documents without an id share a shard; repeated rows get slots of their own. Other columns
     are ignored."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     full = SHARDS_PER_RACK * RACKS_PER_REGION
     planned = shards // full * full if planned is None else planned
-    rows = rows.withColumns({"shard": descend(F.col("doc_id"), tree(shards, planned)),
-                             "grown_shard": descend(F.col("doc_id"), tree(shards + 1, planned))})
+    rows = rows.withColumns({"shard": descend(F.col("doc_id"), tree(shards, planned, weights)),
+                             "grown_shard": descend(F.col("doc_id"), tree(shards + 1, planned, weights))})
     # Numbered in two steps, so that no task gets a whole shard: within buckets, then across their counts.
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(buckets)).cast("int"))

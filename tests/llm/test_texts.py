@@ -146,6 +146,15 @@ def test_shards_number_their_rows_and_grow_into_the_new_one(spark):
     assert all(grown[r["doc_id"]] == r["grown_shard"] for r in rows)
 
 
+def test_weights_of_shards_set_their_share_and_move_documents_only_where_they_change(spark):
+    docs = spark.range(20000).selectExpr("id doc_id", "'' text")
+    before, after = ({r["doc_id"]: r["shard"] for r in sharding.assign_shards(docs, 40, weights=w).collect()} for w in (None, {7: 4}))
+    # Shards 5 to 9 share a rack, and 0 to 19 a region.
+    moved = [(before[i], after[i]) for i in before if before[i] != after[i]]
+    assert moved and all(new < 20 for _, new in moved)
+    assert 1500 < sum(shard == 7 for shard in after.values()) < 2250 and sum(shard == 7 for shard in before.values()) < 650
+
+
 def test_wildcards_equal_plain_matching():
     rng = random.Random(5)
     rules = tuple(url_filter.Rule("".join(rng.choice(["a", "b", ".", "**"]) for _ in range(rng.randrange(1, 30))), "block") for _ in range(20))
