@@ -89,7 +89,7 @@ def retract_source(valid: DataFrame, source: str, listings: DataFrame, listing_g
         F.min(record_order()).alias("first_seen"), F.bool_or(by_source).alias("touched"), F.bool_and(by_source).alias("alone"),
         F.max_by(by_source, record_order()).alias("last")))
     base = I.max_id(listings, "event_id")
-    new_ids = M.number_new(seen, listings, base)
+    new_ids = M.number_new(seen.join(listings.select("uid"), "uid", "left_anti"), base)
     store, per_uid = M.merge_records(valid.where(~by_source), listings, now, base, materialize, new_ids=new_ids)
     genres = M.replace_bridge(listing_genres, per_uid, "genre_list", "genre_id", "int", ordered=False)
     artists = M.replace_bridge(listing_artists, per_uid, "artist_list", "artist_id", "bigint", ordered=True)

@@ -95,10 +95,10 @@ def identity(df: DataFrame) -> DataFrame:
     return df
 
 
-def number_new(seen: DataFrame, listings: DataFrame, base_id: int) -> DataFrame:
-    """Ids for the uids of ``seen`` (``uid, first_seen``) that ``listings`` lacks, in order of first sight."""
-    fresh = seen.select("uid", "first_seen").join(listings.select("uid"), "uid", "left_anti")
-    return I.assign_ids(fresh, [F.col("first_seen")], base_id, id_col="_new_id").select("uid", "_new_id")
+def number_new(fresh: DataFrame, base_id: int) -> DataFrame:
+    """Ids for the unseen uids of ``fresh`` (``uid, first_seen``), in order of first sight."""
+    return (I.assign_ids(fresh.select("uid", "first_seen"), [F.col("first_seen")], base_id, id_col="_new_id")
+            .select("uid", "_new_id"))
 
 
 def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: int,
@@ -110,9 +110,10 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
     Records apply in ``order_cols`` order.  Records that carry ``genres_concat`` (form posts) set it; scraped records clear it.
 
     Returns (new listing store, per-uid summary with ``event_id``, ``is_new`` and the last
-    non-empty genre and artist lists).  ``materialize`` stores the merged rows once so that
-    both results (and the bridges built from the summary) reuse them.  New uids are numbered above
-    ``base_id`` unless ``new_ids`` (see ``number_new``) holds their ids already.
+    non-empty genre and artist lists).  ``materialize`` stores one row per uid of the records, so that
+    the numbering, both results and the bridges built from the summary reuse it; it grows with the records, not
+    with the store.  New uids are numbered above ``base_id`` unless ``new_ids`` (see ``number_new``) holds
+    their ids already.
     """
     order = F.struct(*order_cols)
     has_text = "genres_concat" in valid.columns
@@ -134,12 +135,14 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
         F.max_by(F.col("genre_ids"), nonempty("genre_ids")).alias("genre_list"),
         F.max_by(F.col("artist_ids"), nonempty("artist_ids")).alias("artist_list"))
 
+    # The listings that have each uid: an empty list where they have no id, NULL where there is none.
+    held = listings.where("uid is not null").groupBy("uid").agg(F.collect_list("event_id").alias("held_ids"))
+    per_uid = materialize(per_uid.join(held, "uid", "left"))
+    if new_ids is None:
+        new_ids = number_new(per_uid.where("held_ids is null"), base_id)
+    per_uid = per_uid.join(new_ids, "uid", "left")
     existing = listings.select(*[F.col(c).alias(f"o_{c}") if c != "uid" else F.col(c) for c in LISTING_COLUMNS])
-    # Only the new keys are numbered, in a narrow table.
-    new_ids = number_new(per_uid, listings, base_id) if new_ids is None else new_ids
-    joined = existing.join(per_uid, "uid", "full_outer").join(new_ids, "uid", "left")
-    is_new = F.col("o_event_id").isNull()
-    rows = materialize(joined)
+    rows = existing.join(per_uid.select("uid", "last", "_new_id"), "uid", "full_outer")
 
     matched = F.col("last").isNotNull()
 
@@ -172,8 +175,8 @@ def merge_records(valid: DataFrame, listings: DataFrame, now: Column, base_id: i
             e = old(c)
         out.append(e.alias(c))
     store = rows.select(*out)
-    summary = rows.where(matched).select(
-        F.coalesce(old("event_id"), F.col("_new_id")).alias("event_id"), "uid", is_new.alias("is_new"),
+    summary = per_uid.select("*", F.explode_outer("held_ids").alias("held_id")).select(
+        F.coalesce("held_id", "_new_id").alias("event_id"), "uid", F.col("held_ids").isNull().alias("is_new"),
         F.col("last.source_id").alias("last_source_id"),
         F.col(f"first_seen.{order_cols[0]}").alias("first_order_key"),
         F.col("first_seen.source_id").alias("first_source_id"), "genre_list", "artist_list")

@@ -52,7 +52,7 @@ def replay(ctx: JobContext) -> DataFrame:
     valid = scraped.unionByName(posted, allowMissingColumns=True)
     empty = empty_like(t.listings)
     store, per_uid = M.merge_records(
-        valid, empty, ctx.now_col, 0, materialize=lambda df: out.replace(df, "replayed_listing_rows"),
+        valid, empty, ctx.now_col, 0, materialize=lambda df: out.replace(df, "replayed_records"),
         order_cols=("arrival", "source_type", "source_id", "position"))
     genres = M.replace_bridge(empty_like(t.listing_genres), per_uid, "genre_list", "genre_id", "int", ordered=False)
     artists = M.replace_bridge(empty_like(t.listing_artists), per_uid, "artist_list", "artist_id", "bigint",

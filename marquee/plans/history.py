@@ -37,7 +37,7 @@ def retract_scraper(spark: SparkSession, root: str, source: str = TEST_SOURCE) -
     ctx = context(spark, root)
     t, out = ctx.tables, ctx.out
     valid = out.replace(valid_records(ctx), "valid_scrape_records")
-    steps = iter(("retraction_uids", "merged_listing_rows"))
+    steps = iter(("retraction_uids", "merged_records"))
     result = H.retract_source(valid, source, t.listings, t.listing_genres, t.listing_artists, ctx.now_col,
                               materialize=lambda df: out.replace(df, next(steps)))
     touched = out.replace(result.touched, "retracted_listings")

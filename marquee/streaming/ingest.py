@@ -62,7 +62,7 @@ def scrape_step(tables: Tables, now: Column, prefix: str = ""):
         staged = out.write(M.stage_scrape_records(spread_for_parsing(batch, "id")), "staged_scrape_records")
         result = M.ingest_scrapes(staged, state["listings"], state["listing_genres"], state["listing_artists"],
                                   tables.venues, tables.genres, tables.artists, now,
-                                  materialize=lambda df: out.write(df, "merged_listing_rows"))
+                                  materialize=lambda df: out.write(df, "merged_records"))
         out.write(result.rejects, "scrape_rejects")
         out.write(result.listing_genres, prefix + "listing_genres")
         out.write(result.listing_artists, prefix + "listing_artists")
@@ -104,7 +104,7 @@ def stream_forms(spark: SparkSession, tables: Tables, source: str, state_root: s
                             .drop("form"), "staged_form_records")
         valid = records.where(F.size("violations") == 0)
         store, _ = M.merge_records(valid, state["listings"], now_col, I.max_id(state["listings"], "event_id"),
-                                   materialize=lambda df: out.write(df, "merged_form_rows"))
+                                   materialize=lambda df: out.write(df, "merged_form_posts"))
         out.write(store, "listings")
 
     run_stream(file_stream(spark, source, max_files_per_trigger), state_root, checkpoint, names, initial, step)
