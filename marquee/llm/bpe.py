@@ -1,9 +1,11 @@
 """Byte-pair encoding and decoding with a segment tree over the ranks of adjacent pairs.
 
 Every word keeps a segment tree whose leaves are the merge ranks of its adjacent symbol pairs.
-The root is the leftmost pair of the lowest rank: it is merged, the (at most three) leaves that
-change are updated in logarithmic time, and this repeats until no pair can be merged. Words of
-similar length share one numpy array, so one step merges a pair in each of them.
+The root has the lowest rank, and the way down to it leads to the leftmost pair of that rank. It is
+merged, the (at most three) leaves that change are updated in logarithmic time, and this repeats until
+no pair can be merged. Where no merge can bring back a rank as low as its own, which holds for any
+vocabulary that was trained merge by merge, all pairs of the root's rank are merged in one step. Words
+of similar length share one numpy array, so one step serves each of them.
 """
 
 from __future__ import annotations
@@ -53,6 +55,10 @@ class ByteBpe:
         self.made = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.rank = np.argsort(key, kind="stable")
         self.key = key[self.rank]
+        last = np.full(max(vocab.values()) + 1, -1)
+        np.maximum.at(last, self.made, np.arange(len(key)))
+        # Whether every token is made before any merge uses it.
+        self.in_order = bool((np.maximum(last[key >> 32], last[key & 0xFFFFFFFF]) < np.arange(len(key))).all())
         self.cache = PieceCache(lambda words: self.merge([w.encode() for w in words]))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,48 +81,50 @@ class ByteBpe:
                     out[row] = ids
         return out
 
+    def _lowest(self, levels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Leaves with the lowest rank of their tree, and that rank: all of them or only the leftmost."""
+        at = np.flatnonzero(levels[0] != NONE)
+        rank = levels[0][at]
+        for level in levels[1:]:
+            if self.in_order:
+                at, rank = (2 * at[:, None] + [0, 1]).ravel(), np.repeat(rank, 2)
+                found = level[at] == rank
+                at, rank = at[found], rank[found]
+            else:
+                at = 2 * at + (level[2 * at] != rank)
+        return at, rank
+
     def _merge_rows(self, words: list[bytes], lengths: np.ndarray, leaves: int) -> list[bytes]:
+        # At least one empty cell ends every row, so links never leave it.
         n, columns = len(words), leaves + 2
         symbols = np.full((n, columns), -1, np.int64)
-        filled = np.arange(columns) < lengths[:, None]
-        symbols[filled] = self.first[np.frombuffer(b"".join(words), np.uint8)]
-        after = np.tile(np.arange(1, columns + 1), (n, 1))
-        before = np.tile(np.arange(-1, columns - 1), (n, 1))
-        tree = np.full((n, 2 * leaves), NONE, np.int64)
-
-        def leaf(rank, place):
-            return np.where(rank == NONE, NONE, rank * leaves + place)
-
-        tree[:, leaves:] = leaf(self._ranks(symbols[:, :leaves], symbols[:, 1:leaves + 1]), np.arange(leaves))
-        level = leaves
-        while level > 1:
-            half = level // 2
-            tree[:, half:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
-            level = half
-        rows = np.arange(n)
-        while len(rows):
-            root = tree[rows, 1]
-            rows, root = rows[root != NONE], root[root != NONE]
-            if not len(rows):
+        symbols[np.arange(columns) < lengths[:, None]] = self.first[np.frombuffer(b"".join(words), np.uint8)]
+        # The trees of all rows by level, roots first; node i has the children 2i and 2i + 1.
+        levels = [self._ranks(symbols[:, :leaves], symbols[:, 1:leaves + 1]).ravel()]
+        while len(levels[0]) > n:
+            levels.insert(0, np.minimum(levels[0][::2], levels[0][1::2]))
+        cells = symbols.ravel()
+        after, before = np.arange(1, len(cells) + 1), np.arange(-1, len(cells) - 1)
+        while True:
+            leaf, rank = self._lowest(levels)
+            if not len(leaf):
                 break
-            place, rank = root % leaves, root // leaves
-            right = after[rows, place]
-            following, previous = after[rows, right], before[rows, place]
-            symbols[rows, place], symbols[rows, right] = self.made[rank], -1
-            after[rows, place] = following
-            before[rows, following] = place
-            changed = [(place, leaf(self._ranks(symbols[rows, place], symbols[rows, following]), place))]
-            dead = right < leaves
-            previous_rank = self._ranks(np.where(previous >= 0, symbols[rows, previous], -1), symbols[rows, place])
-            changed.append((np.maximum(previous, 0), np.where(previous >= 0, leaf(previous_rank, previous), changed[0][1])))
-            changed.append((np.where(dead, right, place), np.where(dead, NONE, changed[0][1])))
-            for at, value in changed:
-                tree[rows, leaves + at] = value
-            for at, _ in changed:
-                node = (leaves + at) // 2
-                while node[0]:
-                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
-                    node = node // 2
+            left = leaf + leaf // leaves * 2
+            # Of pairs that overlap, as in a run of one letter, every second is merged.
+            number = np.arange(len(left))
+            chain = np.maximum.accumulate(np.where(np.r_[True, left[1:] != after[left[:-1]]], number, 0))
+            left, rank = left[(number - chain) % 2 == 0], rank[(number - chain) % 2 == 0]
+            right = after[left]
+            following = after[right]
+            cells[left], cells[right] = self.made[rank], -1
+            after[left], before[following] = following, left
+            changed = np.concatenate([left, before[left], right])
+            row, place = np.divmod(changed, columns)
+            changed, at = changed[place < leaves], (row * leaves + place)[place < leaves]
+            levels[-1][at] = self._ranks(cells[changed], cells[after[changed]])
+            for level, below in zip(levels[-2::-1], levels[:0:-1]):
+                at = at // 2
+                level[at] = np.minimum(below[2 * at], below[2 * at + 1])
         alive = symbols >= 0
         flat = symbols[alive].astype("<u4").tobytes()
         ends = np.cumsum(alive.sum(1)) * 4

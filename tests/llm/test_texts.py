@@ -31,6 +31,21 @@ def test_encoding_equals_the_public_tokenizer_and_decodes_back(spark):
         assert row["decoded"] == texts[row["doc_id"]]
 
 
+def test_long_words_equal_the_public_tokenizer_whichever_way_they_merge():
+    path, rng = vocabulary("byte_bpe_50k.json"), np.random.default_rng(5)
+    ours, public = bpe.ByteBpe(path), Tokenizer.from_file(path)
+    assert ours.in_order
+    # Made up for the test: unbroken runs of letters, among them runs of one letter of any length.
+    words = ["".join(rng.choice(list("aabnetoi"), size)) for size in (1, 2, 3, 40, 41, 5000)] + ["a" * size for size in range(1, 40)]
+    wanted = [np.array(public.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in words]
+    for together in (True, False):
+        ours.in_order = together
+        assert ours.merge([word.encode() for word in words]) == wanted
+    ours.in_order = True
+    million = "".join(rng.choice(list("etaoinshrdlu"), 1 << 20))
+    assert ours.encode([million])[0] == np.array(public.encode(million, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     docs, path = documents(spark), vocabulary("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
