@@ -50,6 +50,11 @@ def clean_slug(name: Column) -> Column:
     return F.regexp_replace(dashed, "^-+|-+$", "")
 
 
+def name_slug(name: Column) -> Column:
+    """``clean_slug``, or a hash of a name without any Latin letter or digit."""
+    return F.when(clean_slug(name) != "", clean_slug(name)).otherwise(F.substring(F.md5(F.trim(name)), 1, 12))
+
+
 def unfit(columns: list[str], dim: Dimension) -> Column:
     """Why the table can't hold a row, whatever else it holds; NULL when it can.  ``_slug`` is the row's slug."""
     longest = {"_slug" if c == dim.slug else c: n for c, n in dim.longest.items() if c in columns or c == dim.slug}
@@ -73,10 +78,7 @@ def load_dimension(existing: DataFrame, rows: DataFrame, kind: str, now: Column,
     dim = DIMENSIONS[kind]
     columns = [c for c in existing.columns if c != dim.key]
     given = F.col(dim.slug) if dim.slug in rows.columns else F.lit(None).cast("string")
-    derived = clean_slug(F.col(dim.name))
-    # A name without any Latin letter or digit gets a slug from its hash.
-    derived = F.when(derived != "", derived).otherwise(F.substring(F.md5(F.trim(F.col(dim.name))), 1, 12))
-    slug = F.lower(F.when(given != "", given).otherwise(derived))
+    slug = F.lower(F.when(given != "", given).otherwise(name_slug(F.col(dim.name))))
     slugged = rows.withColumn("_slug", slug).withColumn("_reason", unfit(rows.columns, dim))
     misfits = slugged.where("_reason is not null").select(order_col, F.col("_slug").alias("slug"), F.col("_reason").alias("reason"))
     slugged = slugged.where("_reason is null").drop("_reason")

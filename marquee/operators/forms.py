@@ -5,6 +5,8 @@ is the form's own: every run of characters outside ``a-z0-9`` in the untrimmed
 name becomes one dash, and only then is the text lower-cased (so capitals
 become dashes).  A post whose slug an existing venue or an earlier post has is rejected
 and creates no listing, so the result is the same however the posts are batched.
+With clean slugs, the name is lower-cased first and has no dash at either end, and a post
+whose slug is taken uses the venue that has it.
 
 Submissions are then validated like scraped records and merged by ``uid``;
 unlike scraped records they carry their comma genre list, which publishing
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from marquee.functions import columns as C
 from marquee.operators import ids as I
 from marquee.operators.conform import conform_submission
+from marquee.operators.dimensions import name_slug
 from marquee.operators.validate import constraint_codes
 from marquee.sources.bronze import form_objects
 
@@ -34,20 +37,22 @@ def slug_of(name: Column) -> Column:
 class VenueRegistration:
     venues: DataFrame        # new venues: venue_id, venue_name, venue_slug, is_active (+ timestamps)
     rejected: DataFrame      # posts whose slug was taken when they came: id, venue_slug
-    post_venue: DataFrame    # the post that created each new venue: id, venue_id
+    post_venue: DataFrame    # the venue of each post that isn't rejected: id, venue_id
 
 
-def other_posts(posts: DataFrame) -> DataFrame:
+def other_posts(posts: DataFrame, clean_slugs: bool = False) -> DataFrame:
     """``id, name, venue_slug`` of the posts that chose 'other' and named a venue."""
     name = F.try_element_at(F.col("form"), F.lit("new_venue_name"))
     return (form_objects(posts).where((F.try_element_at(F.col("form"), F.lit("venue_id")) == "other") & name.isNotNull() & (name != ""))
-            .select("id", name.alias("name"), slug_of(name).alias("venue_slug")))
+            .select("id", name.alias("name"), (name_slug if clean_slugs else slug_of)(name).alias("venue_slug")))
 
 
-def register_venues(posts: DataFrame, venues: DataFrame, base_id: int, now: Column) -> VenueRegistration:
+def register_venues(posts: DataFrame, venues: DataFrame, base_id: int, now: Column, clean_slugs: bool = False) -> VenueRegistration:
     """Venues created by 'other' posts that name a new venue, numbered above ``base_id``
     in order of each slug's first post."""
-    other = other_posts(posts)
+    other = other_posts(posts, clean_slugs)
+    if clean_slugs:
+        venues = venues.groupBy(F.lower("venue_slug").alias("venue_slug")).agg(F.min("venue_id").alias("venue_id"))
     per_slug = (other.groupBy("venue_slug").agg(F.min("id").alias("_first"), F.min_by(F.trim("name"), "id").alias("venue_name"))
                 .join(venues.select("venue_slug"), "venue_slug", "left_anti"))
     rejected = other.join(per_slug.select(F.col("_first").alias("id")), "id", "left_anti").select("id", "venue_slug")
@@ -55,6 +60,9 @@ def register_venues(posts: DataFrame, venues: DataFrame, base_id: int, now: Colu
     new_venues = numbered.select("venue_id", "venue_name", "venue_slug", F.lit(True).alias("is_active"),
                                  now.alias("created_at"), now.alias("updated_at"))
     post_venue = numbered.select(F.col("_first").alias("id"), "venue_id")
+    if clean_slugs:
+        every = venues.select("venue_slug", "venue_id").unionByName(numbered.select("venue_slug", "venue_id"))
+        post_venue, rejected = other.join(every, "venue_slug").select("id", "venue_id"), rejected.where(F.lit(False))
     return VenueRegistration(new_venues, rejected, post_venue)
 
 

@@ -182,3 +182,10 @@ def display_labels(serving: DataFrame) -> DataFrame:
     price_label = F.when(F.col("is_free"), F.lit("FREE ENTRY")).otherwise(price)
     return serving.select("event_id", date_label.alias("date_label"), price_label.alias("price_label"),
                           F.coalesce(F.col("venue_name"), F.lit("TBA")).alias("venue_label"))
+
+
+def moderation_labels(listings: DataFrame) -> DataFrame:
+    """What moderators read beside a listing: 'Feb 10, 2026', its source in capitals, and 'Feb 3, 8:05 PM' for its arrival."""
+    return listings.select("event_id", F.date_format("event_date", "MMM d, yyyy").alias("date_label"),
+                           F.upper("source_type").alias("source_label"),
+                           F.date_format("created_at", "MMM d, h:mm a").alias("submitted_label"))

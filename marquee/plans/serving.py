@@ -111,6 +111,11 @@ def display_labels(spark: SparkSession, root: str) -> DataFrame:
     return R.display_labels(context(spark, root).tables.serving_events)
 
 
+def moderation_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Event date, source and arrival of every listing as moderators read them."""
+    return R.moderation_labels(context(spark, root).tables.listings)
+
+
 def events_with_venue(spark: SparkSession, root: str) -> DataFrame:
     """Listings of every status joined to their venue."""
     t = context(spark, root).tables

@@ -7,7 +7,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.operators import forms as FM
 from marquee.plans import forms as FJ
 from marquee.plans import serving as S
 from tests import model
@@ -145,3 +147,16 @@ def test_display_labels(spark, root):
     got = {r["event_id"]: (r["date_label"], r["price_label"], r["venue_label"])
            for r in S.display_labels(spark, root).collect()}
     assert got == want
+
+
+def test_clean_slugs_reuse_the_venue_that_has_them(spark):
+    # Posts made up for the test.
+    names = [" Velvet Hall! ", "velvet hall", "Blue Room", "音楽堂", "Blue-Room"]
+    posts = spark.createDataFrame([(i, json.dumps({"venue_id": "other", "new_venue_name": name})) for i, name in enumerate(names)],
+                                  "id long, raw_form_data string")
+    venues = spark.createDataFrame([(7, "Blue-room")], "venue_id long, venue_slug string")
+    reg = FM.register_venues(posts, venues, 7, F.current_timestamp(), clean_slugs=True)
+    slugs = {r["venue_id"]: r["venue_slug"] for r in reg.venues.collect()}
+    assert slugs[8] == "velvet-hall" and len(slugs) == 2 and len(slugs[9]) == 12
+    assert {r["id"]: r["venue_id"] for r in reg.post_venue.collect()} == {0: 8, 1: 8, 2: 7, 3: 9, 4: 7}
+    assert reg.rejected.count() == 0

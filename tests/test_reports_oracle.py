@@ -22,6 +22,7 @@ JOBS = {
     "pending_queue": S.pending_queue,
     "quarantine_queue": S.quarantine_queue,
     "lookup_events": S.lookup_events,
+    "moderation_labels": S.moderation_labels,
     "events_with_venue": S.events_with_venue,
     "events_with_genres": S.events_with_genres,
     "event_genre_detail": S.event_genre_detail,
