@@ -22,6 +22,13 @@ VENUE_TYPES = ("club", "bar", "concert_hall", "outdoor", "gallery", "other")
 # Reasons for which a row is rejected only because an earlier one has its slug.
 REPEATED = ("slug_exists", "repeated_slug")
 
+# Genres that a new warehouse starts with, and their places in lists.
+STARTER_GENRES = {
+    "Techno": 1, "House": 2, "Trance": 3, "Drum and Bass": 4, "Dubstep": 5, "Electro": 6, "Ambient": 7, "Experimental": 8,
+    "Breakbeat": 9, "Garage": 10, "Indie": 12, "AOR": 13, "Electronic": 14, "Progressive": 15, "Minimal": 16, "Deep House": 17,
+    "Tech House": 18, "Acid": 19, "Synthwave": 20, "IDM": 21, "Downtempo": 22, "Jungle": 23, "Footwork": 24, "Bass": 25,
+    "Trap": 26, "Future Bass": 27, "Glitch": 28, "Industrial": 29, "EBM": 30, "Hardcore": 31, "Other": 999}
+
 
 @dataclass(frozen=True)
 class Dimension:

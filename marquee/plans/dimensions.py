@@ -36,6 +36,15 @@ def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return ctx.out.replace(found, "dimension_load")
 
 
+def seed_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Add the starter genres that the genre table lacks; writes and returns the table."""
+    ctx = context(spark, root)
+    genres = ctx.tables.genres
+    rows = spark.createDataFrame(list(D.STARTER_GENRES.items()), "genre_name string, sort_order int")
+    loaded, _ = D.load_dimension(genres, rows, "genres", ctx.now_col, "sort_order")
+    return ctx.out.replace(genres.unionByName(loaded.select(*genres.columns)), "genres")
+
+
 def version_venues(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each venue's details as the outside feed changes them; writes the versions, and
     the venues with their current details."""

@@ -114,3 +114,13 @@ def test_every_row_is_loaded_or_rejected(spark):
 def test_clean_slug(spark):
     df = spark.createDataFrame([(" Zouk  Singapore! ",), ("--A&B--",)], "name string")
     assert [r[0] for r in df.select(clean_slug(F.col("name"))).collect()] == ["zouk-singapore", "a-b"]
+
+
+def test_starter_genres_fill_an_empty_table_once(spark, tmp_path):
+    shipped = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "genres.parquet"))
+    shipped.where("false").write.parquet(f"{tmp_path}/empty/genres.parquet")
+    first = dimensions.seed_genres(spark, f"{tmp_path}/empty")
+    rows = {r["genre_id"]: (r["genre_slug"], r["sort_order"], r["is_active"]) for r in first.collect()}
+    assert len(rows) == 31 and rows[4] == ("drum-and-bass", 4, True) and rows[31] == ("other", 999, True)
+    first.write.parquet(f"{tmp_path}/filled/genres.parquet")
+    assert dimensions.seed_genres(spark, f"{tmp_path}/filled").count() == 31
