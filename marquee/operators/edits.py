@@ -22,7 +22,7 @@ from marquee.config import MAX_NAME_LENGTH
 from marquee.functions import columns as C
 from marquee.operators import ids as I
 from marquee.operators import merge as M
-from marquee.sources.bronze import log_admin_edits
+from marquee.sources.bronze import RECORD_MEMBERS, log_admin_edits
 
 ADMIN = "admin_manual"
 # Columns that an edit's ``changes`` may set, with the conversion of scraped records.
@@ -48,7 +48,8 @@ def parse_edits(edits: DataFrame, venues: DataFrame, genres: DataFrame, artists:
     logged = log_admin_edits(edits).select("id", F.col("edit_type").alias("kind"), "event_id", F.col("reason").alias("log_reason"))
     valid = edits.join(logged.where("log_reason is null").select("id"), "id", "left_semi")
     records = valid.where("edit_type = 'create'").select(
-        F.col("id").alias("source_id"), F.lit(0).alias("position"), parsed.alias("record"), F.lit(True).alias("is_object"))
+        F.col("id").alias("source_id"), F.lit(0).alias("position"),
+        F.try_variant_get(parsed, "$", C.members_type(RECORD_MEMBERS)).alias("record"), F.lit(True).alias("is_object"))
     created = (M.validate_staged(M.stage_records(records, source_type=ADMIN), venues, genres, artists)
                .select(F.col("source_id").alias("id"), "uid", F.struct(*VALUES).alias("record"), "genre_ids", "artist_ids",
                        F.when(F.size("violations") > 0, F.concat_ws("; ", "violations")).alias("record_reason")))

@@ -1,10 +1,12 @@
 """Per-record Bronze parsing against plain-Python JSON parsing of the same payloads."""
 
+import datetime as dt
 import json
 import os
 
 import pytest
 
+from marquee.operators import merge as M
 from marquee.plans import ingest as J
 from tests import model
 
@@ -56,6 +58,16 @@ def test_conform_matches_python(spark, root):
         assert g["source_type"] == "scraper"
 
 
+def test_each_member_is_converted_once(spark):
+    """A failed conversion is told from the converted value, not by converting the member again."""
+    runs = spark.createDataFrame([(1, "site", dt.datetime(2026, 1, 1), '[{"event_date": "2026-02-30"}, "text"]')],
+                                 "id bigint, scraper_source string, scraped_at timestamp_ntz, raw_payload string")
+    staged = M.stage_scrape_records(runs)
+    assert [(r["is_object"], r["event_date"], r["cast_errors"]) for r in staged.orderBy("position").collect()] == [
+        (True, None, ["event_date"]), (False, None, [])]
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("try_to_date") == 1
+
+
 def test_constraints_match_python(spark, root):
     got = {(r["source_id"], r["position"]): (r["is_valid"], r["violations"])
            for r in J.check_constraints(spark, root).collect()}
